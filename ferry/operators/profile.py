@@ -30,7 +30,10 @@ def change_log_profile(change_log: DataFrame) -> DataFrame:
     """Volume, repeats, invalid records, missing values, lateness and payload size per dataset."""
     d = stored_copies(change_log)
     n = F.col("copies")
-    w = lambda cond: F.sum(F.when(cond, n).otherwise(0))
+
+    def w(cond):
+        return F.sum(F.when(cond, n).otherwise(0))
+
     late = F.col("ingested_at") > F.col("commit_time") + F.expr("INTERVAL 1 HOUR")
     return d.groupBy(fold_trim("database_name").alias("database_name")).agg(
         F.sum(n).alias("records"),
