@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators import changes as ch
 from ferry.operators import profile, volume
+from ferry.plans.store import TableStore, new_workspace
+from ferry.schemas import CHANGE_LOG
 from ferry.sources import load_tables
+from ferry.sources.tables import table_path
 
 # Moment of the past state reconstructed by default: the start of the last
 # full week of the shipping window covered by the tables.
@@ -84,3 +88,26 @@ def distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_keys_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Keys taking at least ``min_share`` of their dataset's changes, from mergeable summaries."""
     return volume.heavy_hitter_keys_approx(_valid(spark, root), min_share)
+
+
+def ingest_change_files(spark: SparkSession, root: str, source: str | None = None,
+                        workspace: str | None = None) -> DataFrame:
+    """Reads raw change files with the declared schema, quarantines bad records, writes the clean log.
+
+    The clean log is written partitioned by dataset and invalid records go to
+    ``quarantine`` with their reason. A table becomes visible only once its
+    version is committed, so a run stopped half way leaves nothing half
+    written; rerunning with the same workspace returns the committed log
+    without writing any record again.
+    """
+    store = TableStore(spark, workspace or new_workspace(spark, "ingest"))
+    if store.exists("change_log_clean"):
+        return store.read("change_log_clean").select(*ch.CHANGE_COLUMNS)
+    raw = spark.read.schema(CHANGE_LOG).parquet(source or table_path(root, "change_log"))
+    c = ch.classify_changes(raw, load_tables(spark, root).datasets)
+    store.write("quarantine", c.where(F.col("reason").isNotNull()).select(*CHANGE_LOG.fieldNames(), "reason"))
+    clean = ch.keep_latest_delivery(c.where(F.col("reason").isNull()).select(
+        F.col("dataset").alias("database_name"), "lsn", "commit_time", "ingested_at", "row_key",
+        F.col("op_code").alias("op"), "value", "props"))
+    store.write("change_log_clean", clean, partition_by=["database_name"])
+    return store.read("change_log_clean").select(*ch.CHANGE_COLUMNS)

@@ -30,7 +30,7 @@ from ferry.operators.history import K, folded, replicas
 from ferry.operators.profile import new_dataset_names
 from ferry.plans.history import AS_OF
 from ferry.plans.store import TableStore, new_workspace
-from ferry.schemas import BACKUP_SETS, DEFAULT_FREQUENCY_MINUTES
+from ferry.schemas import BACKUP_SETS, DEFAULT_FREQUENCY_MINUTES, TABLES
 from ferry.sources import load_tables
 
 KINDS = ("bak", "trn")
@@ -52,9 +52,11 @@ def check_kind(kind: str) -> str:
 class Workspace:
     """The stored tables under ``root`` overlaid with newer versions in a workspace."""
 
-    def __init__(self, spark: SparkSession, root: str, workspace: str | None, job: str):
+    def __init__(self, spark: SparkSession, root: str, workspace: str | None, job: str,
+                 change_log: DataFrame | None = None):
         self.spark = spark
         self.catalog = load_tables(spark, root)
+        self.change_log = change_log if change_log is not None else self.catalog.change_log
         self.path = workspace or new_workspace(spark, job)
         self.store = TableStore(spark, self.path)
 
@@ -66,6 +68,9 @@ class Workspace:
 
     def append(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Adds ``rows`` whose key is not present yet; returns the rows actually added."""
+        if not self.store.exists(name) and name not in TABLES:
+            self.write(name, rows)
+            return self.store.read(name)
         old = self.table(name)
         new = rows.join(old.select(*key).distinct(), key, "left_anti").persist()
         if not new.isEmpty():
@@ -73,7 +78,7 @@ class Workspace:
         return new
 
     def changes(self) -> DataFrame:
-        return valid_changes(self.catalog.change_log, self.table("datasets"))
+        return valid_changes(self.change_log, self.table("datasets"))
 
     def dirty(self, name: str) -> str:
         return f"{self.path}/{name}"
