@@ -35,7 +35,7 @@ def recent_shipments(bh: DataFrame, rh: DataFrame, n: int = 10) -> DataFrame:
 
 
 def recent_shipments_by_id(bh: DataFrame, rh: DataFrame, n: int = 10) -> DataFrame:
-    """The original report: backups joined to restores on the id alone.
+    """The id-only report: backups joined to restores on the id alone.
 
     Every stored backup row pairs with every stored restore row of the same
     id, so a log recorded for N replicas and restored on M appears N x M times.

@@ -1,4 +1,4 @@
--- The original report: every stored backup row paired with every stored
+-- The id-only report: every stored backup row paired with every stored
 -- restore row of the same id, ten latest by backup time.
 WITH ranked AS (
   SELECT row_number() OVER (ORDER BY b.backup_time DESC, b.backup_set_id DESC,

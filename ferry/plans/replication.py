@@ -434,7 +434,7 @@ def cleanup_history(spark: SparkSession, root: str, now: datetime = AS_OF, days_
 
 def cleanup_history_any_rule(spark: SparkSession, root: str, now: datetime = AS_OF, days_old: int = 7,
                              workspace: str | None = None) -> DataFrame:
-    """Purges history by the original rule: one restore anywhere suffices."""
+    """Purges history by the looser rule: one restore on any replica suffices."""
     return cleanup_history(spark, root, now, days_old, "any", workspace)
 
 

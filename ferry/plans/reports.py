@@ -15,6 +15,6 @@ def recent_shipments_report(spark: SparkSession, root: str, n: int = 10) -> Data
 
 
 def recent_shipments_by_id(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The original report, pairing backups and restores on the backup id alone."""
+    """The id-only report, pairing backups and restores on the backup id alone."""
     c = load_tables(spark, root)
     return report.recent_shipments_by_id(c.backup_history, c.restore_history, n)
