@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import pieces, sharding, simhash
+from ferry.llm import html, language, personal, pieces, quality, sharding, simhash, toxicity, winnowing
+from ferry.llm.ftrl import held_out
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +43,56 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = _documents(spark, folder)
+    model = language.train(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.predict(F.col("text")).alias("x"))
+    return found.select("doc_id", "held_out", F.col("x.lang").alias("lang_pred"), "x.score")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in 13-word windows of benchmark items."""
+    found = winnowing.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        winnowing.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    docs = _documents(spark, folder)
+    found = docs.select("doc_id", personal.find(F.col("text"), personal.train(docs)).alias("spans"))
+    found = found.select("doc_id", "spans", F.filter("spans", lambda s: ~s.added).alias("base"))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with cutoffs certified per language."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    found = quality.judge(_documents(spark, folder), labels)
+    return found.select("doc_id", *quality.COUNTS, "base_failed", "kept", "rejected_by")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return pages.select("page_id", "url", html.visible_text(F.col("html")).alias("text"))
