@@ -23,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 MARKER = "▁"
 _CHUNK = re.compile(" +[^ ]*")
 #: Chunks that a task keeps; past that, it starts a new table.
-TABLE_SIZE = 300_000
+TABLE_SIZE = 200_000
+#: Texts that are worked on, and handed back, at once.
+ROWS = 250
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -89,11 +91,9 @@ def encode(text: Column, model: bytes, table_size: int = TABLE_SIZE) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = ChunkTable(model, table_size)
         for texts in batches:
-            parts = [table.encode([t.as_py() or "" for t in texts[i : i + 500]]) for i in range(0, len(texts), 500)]
-            sizes = [np.diff(ends) for _, ends in parts]
-            ends = np.concatenate([[0], np.cumsum(np.concatenate([*sizes, np.zeros(0, np.int64)]))])
-            flat = np.concatenate([*(x for x, _ in parts), np.zeros(0, np.int32)])
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+            for i in range(0, len(texts), ROWS):
+                flat, ends = table.encode([t.as_py() or "" for t in texts[i : i + ROWS]])
+                yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
 
     return ids(text)
 
@@ -102,8 +102,12 @@ def decode(ids: Column, model: bytes) -> Column:
     """The text that the library makes of a list of ids; empty for null."""
 
     @F.arrow_udf("string")
-    def text(lists: pa.Array) -> pa.Array:
-        p, flat, ends = _processor(model), lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array([p.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        p = _processor(model)
+        for lists in batches:
+            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            for i in range(0, len(lists), ROWS):
+                part = ends[i : i + ROWS + 1]
+                yield pa.array([p.decode(flat[a:b].tolist()) for a, b in zip(part[:-1], part[1:])], pa.string())
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
