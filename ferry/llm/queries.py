@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import html, language, personal, pieces, quality, sharding, simhash, toxicity, winnowing
+from ferry.llm import html, language, passages, personal, pieces, quality, sharding, simhash, toxicity, winnowing
 from ferry.llm.ftrl import held_out
 
 
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return pages.select("page_id", "url", html.visible_text(F.col("html")).alias("text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that also start elsewhere."""
+    found = passages.remove_repeats(_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -9,13 +9,13 @@ shorter than a window is one window, and its fingerprint is the hash of all its
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.llm import membership
 from ferry.llm.blocks import LOWER_VALUES, byte_table, span_hashes, text_blocks, word_spans
 from ferry.llm.storage import written
 
@@ -24,8 +24,6 @@ GRAM = 5
 #: A word is a run of digits, letters and characters beyond ASCII.
 WORD_BYTES = byte_table((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: The filter that documents are held against before the join has 2 ** FILTER_BITS bits, however many items there are.
-FILTER_BITS = 22
 _PRINTS = "struct<n_words:long,fps:array<long>>"
 _HITS = "struct<n_hit:long,items:array<string>>"
 
@@ -83,21 +81,16 @@ def _item_prints(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), lists], ["n_words", "fps"])
 
 
-@lru_cache(maxsize=2)
-def _filter(packed: bytes) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
-
-
 def _document_prints(packed: bytes, short_sizes: list[int]):
     """The fingerprints of documents that pass the filter; all lengths of short items are looked for."""
 
     @F.arrow_udf(_PRINTS)
     def prints(texts: pa.Array) -> pa.Array:
-        passes, counts, found, rows, n = _filter(packed), [], [], [], 0
+        counts, found, rows, n = [], [], [], 0
         for data, bounds in text_blocks(texts):
             words, of_text = _hashed(data, bounds)
             for fps, at in [fingerprints(words, of_text), *(_grams(words, of_text, k) for k in short_sizes if k <= len(words))]:
-                kept = passes[(fps >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                kept = membership.passes(packed, fps)
                 found.append(fps[kept])
                 rows.append(n + np.searchsorted(of_text, at[kept], "right") - 1)
             counts.append(np.diff(of_text))
@@ -146,12 +139,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     items = benchmark.select(F.col(item).cast("string").alias("id"), F.col(text).alias("text")).distinct()
     prints = items.select("id", "text", F.arrow_udf(_item_prints, _PRINTS)("text").alias("x")).select("id", "text", "x.n_words", F.explode("x.fps").alias("fp"))
     prints = written(prints, "item-fingerprints")
-    top = F.shiftrightunsigned("fp", 64 - FILTER_BITS)
-    words = prints.groupBy(F.shiftright(top, 5).alias("w")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(fp, {64 - FILTER_BITS}) & 31))")).alias("bits"))
-    passes = np.zeros((1 << FILTER_BITS) // 32, np.uint32)
-    for w, bits in words.collect():
-        passes[w] = bits
-    packed = np.packbits(np.unpackbits(passes.view(np.uint8), bitorder="little")).tobytes()
+    packed = membership.build(prints, "fp")
     short = sorted(r[0] for r in prints.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect())
 
     scan = _document_prints(packed, short)
