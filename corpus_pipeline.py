@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm import language, personal, pieces, simhash, winnowing
-from ferry.llm.storage import shared_folder
+from ferry.llm.storage import shared_folder, small_batches
 
 #: The least probability with which a document's language must be known.
 SURE = 0.5
@@ -20,12 +20,14 @@ SURE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified; null texts and texts without a letter go."""
+    small_batches(spark)
     found = language.train(docs).predict(F.col("text"))
     return docs.where((found.lang != language.UNKNOWN) & (found.score >= SURE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each SimHash component, once; documents without an id stay."""
+    small_batches(spark)
     groups = simhash.near_duplicates(docs.where("doc_id is not null"), radius=4, words=4)
     firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(docs.columns)
@@ -33,6 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in benchmark windows."""
+    small_batches(spark)
     found = winnowing.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     bad = found.where(winnowing.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
@@ -40,6 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the names of the kinds in place of addresses and numbers."""
+    small_batches(spark)
     spans = docs.select("*", personal.find(F.col("text"), personal.train(docs)).alias("found_spans"))
     masked = {"text": personal.redact(F.col("text"), F.col("found_spans"))}
     out = spans.withColumns(masked)
@@ -50,6 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    small_batches(spark)
     model = pieces.read_model()
     ids = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
     same = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))

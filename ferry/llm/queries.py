@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ferry.llm import html, language, passages, personal, pieces, quality, sharding, simhash, toxicity, winnowing
 from ferry.llm.ftrl import held_out
+from ferry.llm.storage import read_texts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return read_texts(spark, f"{folder}/documents.parquet")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    pages = read_texts(spark, f"{folder}/pages.parquet")
     return pages.select("page_id", "url", html.visible_text(F.col("html")).alias("text"))
 
 

@@ -8,6 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Texts are long rows: so many at a time go to Python, which bounds the memory of its workers.
+TEXTS_PER_BATCH = "1000"
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of texts, and have the session hand texts to Python in small batches."""
+    small_batches(spark)
+    return spark.read.parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a temporary one only where Spark runs in one process."""
     context = spark.sparkContext

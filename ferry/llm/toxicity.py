@@ -77,9 +77,10 @@ class ToxicityModel:
 def train(rows: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample: int = SAMPLE, epochs: int = 4) -> ToxicityModel:
     """Learn from rows with a label of 0 or 1; a null text counts as empty, ``key`` only draws the sample."""
     rows = bounded_sample(rows.where(F.col(label).isin(0, 1)), key, sample)
-    drawn = rows.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).toPandas().sample(frac=1, random_state=7)
+    drawn = rows.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).toArrow()
+    labels, order = drawn["label"].to_numpy(), np.random.default_rng(7).permutation(len(drawn))
     model, examples = Ftrl(1 << BITS, 1, rate=0.5, l1=12.0, l2=1.0), []
-    for data, bounds in text_blocks(pa.array(drawn["text"], pa.string())):
+    for data, bounds in text_blocks(drawn["text"].combine_chunks()):
         features, text_of = word_features(data, bounds)
         ends = np.searchsorted(text_of, np.arange(len(bounds)))
         examples += [np.unique(features[a:b]) for a, b in zip(ends[:-1], ends[1:])]
@@ -89,7 +90,7 @@ def train(rows: DataFrame, text: str = "text", label: str = "toxic", key: str =
     counts[0] = 0
     examples = [at[counts[at] >= LEAST_TEXTS] for at in examples]
     for _ in range(epochs):
-        for at, y in zip(examples, drawn["label"]):
-            model.learn(at, np.ones(len(at)), int(y), TOXIC_WEIGHT if y else 1.0)
+        for i in order:
+            model.learn(examples[i], np.ones(len(examples[i])), int(labels[i]), TOXIC_WEIGHT if labels[i] else 1.0)
     w = model.weights()
     return ToxicityModel(w[:-1, 0], float(w[-1, 0]))
