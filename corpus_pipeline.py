@@ -44,21 +44,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the names of the kinds in place of addresses and numbers."""
     small_batches(spark)
-    spans = docs.select("*", personal.find(F.col("text"), personal.train(docs)).alias("found_spans"))
-    masked = {"text": personal.redact(F.col("text"), F.col("found_spans"))}
-    out = spans.withColumns(masked)
+    tagger = personal.train(docs)
+    out = docs.select("*", personal.redact(F.col("text"), personal.find(F.col("text"), tagger)).alias("masked_text"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("found_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        same = F.col("masked_text").eqNullSafe(F.col("text"))
+        out = out.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.length("masked_text").cast("long")))
+    return out.withColumn("text", F.col("masked_text")).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     small_batches(spark)
-    model = pieces.read_model()
-    ids = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    same = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", F.size("ids").alias("n_tokens"), "ids", same.alias("intact"))
+    found = docs.select("doc_id", pieces.encode_checked(F.col("text"), pieces.read_model()).alias("x"))
+    return found.select("doc_id", F.size("x.ids").alias("n_tokens"), "x.ids", "x.intact")
 
 
 STAGES = [

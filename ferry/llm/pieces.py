@@ -98,6 +98,24 @@ def encode(text: Column, model: bytes, table_size: int = TABLE_SIZE) -> Column:
     return ids(text)
 
 
+def encode_checked(text: Column, model: bytes, table_size: int = TABLE_SIZE) -> Column:
+    """``struct<ids, intact>``: the ids of a text, and whether they decode to it (null: to an empty one)."""
+    check_chunks(model)
+
+    @F.arrow_udf("struct<ids:array<int>,intact:boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = ChunkTable(model, table_size)
+        for texts in batches:
+            for i in range(0, len(texts), ROWS):
+                part = [t.as_py() or "" for t in texts[i : i + ROWS]]
+                flat, ends = table.encode(part)
+                intact = [table.processor.decode(flat[a:b].tolist()) == t for t, a, b in zip(part, ends[:-1], ends[1:])]
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+                yield pa.StructArray.from_arrays([ids, pa.array(intact, pa.bool_())], ["ids", "intact"])
+
+    return checked(text)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text that the library makes of a list of ids; empty for null."""
 

@@ -58,11 +58,13 @@ def covering_masks(free: int, radius: int) -> list[int]:
     Bit i carries a vector of radius + 1 bits and each non-zero vector v gives a mask: the
     bits whose vector has an odd overlap with v. Radius vectors never span the whole
     space, so some v overlaps evenly with all of them. The masks keep half of the bits each.
+    Single-bit vectors are dealt first, so that no mask is empty if there are over radius bits.
     """
     size = (1 << (radius + 1)) - 1
+    vectors = sorted(range(1, size + 1), key=int.bit_count)
     bits = [i for i in range(64) if free >> i & 1]
     return [
-        sum(1 << i for k, i in enumerate(bits) if ((k % size + 1) & v).bit_count() % 2) for v in range(1, size + 1)
+        sum(1 << i for k, i in enumerate(bits) if (vectors[k % size] & v).bit_count() % 2) for v in range(1, size + 1)
     ]
 
 
@@ -94,7 +96,7 @@ def near_links(prints: DataFrame, radius: int = 4, direct: int = DIRECT) -> Data
     masks over its other bits; since every split halves those, a bucket cannot stay large
     (f free bits allow at most 2 ** f members).
     """
-    spark = prints.sparkSession
+    spark, direct = prints.sparkSession, max(direct, 1 << radius)
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
     def linked(buckets: pa.Array) -> pa.Array:
