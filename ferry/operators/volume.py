@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,80 +40,25 @@ def hot_keys_top(changes: DataFrame, n: int = 10) -> DataFrame:
         (F.col("changes") / F.col("_total")).alias("share"))
 
 
-def distinct_keys_approx(changes: DataFrame, rsd: float = 0.005, exact_below: int = 5000) -> DataFrame:
-    """Estimated distinct keys per dataset, exact for small datasets.
+def distinct_keys_approx(changes: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Estimated distinct keys per dataset, in one pass.
 
-    One HyperLogLog pass gives every dataset's estimate (relative error
-    ``rsd``). Datasets estimated below ``exact_below`` keys are recounted
-    exactly; their per-partition key sets are tiny, so that second pass
-    shuffles next to nothing.
-    """
-    est = changes.groupBy("database_name").agg(
-        F.count("*").alias("changes"), F.approx_count_distinct("row_key", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("database_name")
-    exact = changes.join(small, "database_name", "left_semi").groupBy("database_name").agg(
-        F.countDistinct("row_key").alias("_exact"))
-    out = est.join(exact, "database_name", "left")
-    keys = F.least(F.coalesce("_exact", "_est"), F.col("changes")).cast("double")
-    return out.select("database_name", "changes", keys.alias("est_keys"))
-
-
-def _frequent_items(counters: int):
-    """Per-partition Misra-Gries summary of keys per dataset.
-
-    Each batch is counted with pandas, merged into the running counters,
-    and whenever a dataset has more than ``counters`` keys every count drops
-    by the (counters+1)-th largest, discarding the rest. A kept count
-    underestimates the true count by at most rows/(counters+1), which makes
-    summaries of all partitions add up to a summary of the whole dataset.
+    A theta sketch of ``2 ** log_entries`` entries is exact up to about that
+    many keys and off by well under one percent beyond.
     """
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(row_key, {log_entries}))")
+    return changes.groupBy("database_name").agg(F.count("*").alias("changes"), sketch.cast("double").alias("est_keys"))
+
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
-        totals: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vc = pdf.groupby(["database_name", "row_key"]).size()
-            tot = pdf.groupby("database_name").size()
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            totals = tot if totals is None else totals.add(tot, fill_value=0)
-            parts = []
-            for db, s in acc.groupby(level=0):
-                if len(s) > counters:
-                    cut = s.nlargest(counters + 1).iloc[-1]
-                    s = s - cut
-                    s = s[s > 0]
-                parts.append(s)
-            acc = pd.concat(parts)
-        if acc is None:
-            return
-        out = acc.rename("count").reset_index()
-        out["is_total"] = False
-        t = totals.rename("count").reset_index()
-        t["row_key"] = 0
-        t["is_total"] = True
-        res = pd.concat([out, t], ignore_index=True)
-        res["count"] = res["count"].astype("int64")
-        res["row_key"] = res["row_key"].astype("int64")
-        yield res[["database_name", "row_key", "count", "is_total"]]
-
-    return run
-
-
-def heavy_hitter_keys_approx(changes: DataFrame, min_share: float = 0.01, counters: int = 4000) -> DataFrame:
+def heavy_hitter_keys_approx(changes: DataFrame, min_share: float = 0.01, tracked: int = 20000) -> DataFrame:
     """Keys taking at least ``min_share`` of their dataset's changes, with estimated shares.
 
-    Summaries bound the share error by 1/(counters+1); keys are reported
-    when the estimate reaches ``min_share`` minus that bound, so no key at
-    or above ``min_share`` is missed.
+    One mergeable frequent-items summary per dataset tracks ``tracked`` keys;
+    at most ``1 / min_share`` keys can reach the share, so twice as many are listed.
     """
-    summary = changes.select("database_name", "row_key").mapInPandas(
-        _frequent_items(counters), "database_name string, row_key long, count long, is_total boolean")
-    merged = summary.groupBy("database_name", "row_key", "is_total").agg(F.sum("count").alias("count"))
-    totals = merged.where("is_total").select("database_name", F.col("count").alias("_total"))
-    keys = merged.where(~F.col("is_total")).join(totals, "database_name")
-    slack = 1.0 / (counters + 1)
-    est = keys.select("database_name", "row_key",
-                      ((F.col("count") / F.col("_total")) + slack / 2).alias("est_share"))
-    return est.where(F.col("est_share") >= min_share - slack / 2)
+    listed = int(2 / min_share)
+    top = changes.groupBy("database_name").agg(
+        F.count("*").alias("_total"), F.expr(f"approx_top_k(row_key, {listed}, {tracked})").alias("_top"))
+    keys = top.select("database_name", "_total", F.inline("_top").alias("row_key", "_count"))
+    return keys.select("database_name", "row_key", F.least(F.lit(1.0), F.col("_count") / F.col("_total")).alias("est_share")).where(
+        F.col("est_share") >= min_share)

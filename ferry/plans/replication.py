@@ -140,7 +140,7 @@ def _mirror(ws: Workspace, seg: DataFrame, logs: DataFrame, sec: DataFrame) -> D
     dest = names.join(folders, "database_name").select(
         "database_name", "backup_set_id", "common_folder",
         F.concat("common_folder", "file_name").alias("destination"),
-        F.sha2("common_folder", 256).substr(1, 16).alias("folder_id"))
+        F.sha2("common_folder", 256).alias("folder_id"))
     copies = seg.join(dest.select("database_name", "backup_set_id", "folder_id"), ["database_name", "backup_set_id"])
     (copies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("folder_id", "database_name", "backup_set_id").parquet(ws.dirty("mirrors")))

@@ -28,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="ferry-checkpoints-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
@@ -56,7 +58,9 @@ class TableStore:
     def latest_version(self, name: str) -> int:
         try:
             row = self.spark.read.parquet(self._manifest(name)).agg(F.max("version")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0
         return int(row[0] or 0)
 
