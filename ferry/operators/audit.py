@@ -130,6 +130,8 @@ def chain_walk(backup_sets: DataFrame, max_rounds: int = 64) -> DataFrame:
         ptr = nxt.drop("_moved")
         if moved == 0:
             break
+    else:
+        raise ValueError(f"the backup chain loops: links still lead on after {max_rounds} doublings")
     last = b.select("database_name", F.col("backup_set_id").alias("to"), F.col("last_lsn").alias("end_lsn")).distinct()
     walk = starts.join(ptr.withColumnRenamed("backup_set_id", "start_id"), ["database_name", "start_id"]).select(
         "database_name", "start_id", "to", F.col("steps").cast("int").alias("links"))
