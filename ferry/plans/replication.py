@@ -4,12 +4,15 @@ Every job reads the tables under ``root`` as the starting catalog and writes
 each table it changes as a new version into a workspace (a folder under the
 session's ``spark.checkpoint.dir``; pass ``workspace`` to continue an earlier
 run). A table's newest committed version in the workspace replaces the stored
-one. Writes go data first, then history, then flags, and each step skips what
-an earlier attempt already wrote, so a job stopped half way can be rerun.
+one. What a run decides (new logs, restore plan, next standby) is saved before
+it is acted on; writes then go data first, history next, flags last. A job
+stopped half way and rerun with the same workspace and time finishes the saved
+plan, and a finished one does nothing more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 from ferry.functions import artifact_file_name, fold, like_whole
 from ferry.operators import history, restore, retention, rotation, states
 from ferry.operators.changes import (
+    accepted_records,
     changes_after,
     current_state,
+    keep_latest_delivery,
     registered_names,
     roll_forward,
     snapshot_positions,
@@ -34,6 +39,12 @@ from ferry.schemas import BACKUP_SETS, DEFAULT_FREQUENCY_MINUTES, TABLES
 from ferry.sources import load_tables
 
 KINDS = ("bak", "trn")
+# Rows of the replicas a workspace holds; each replica's newest version counts.
+REPLICA_ROWS = ("row_key bigint, value double, props string, lsn bigint, "
+                "version int, database_name string, server_instance string")
+# Changes of the log segments a workspace holds.
+SEGMENT_ROWS = ("lsn bigint, commit_time timestamp_ntz, ingested_at timestamp_ntz, row_key bigint, op string, "
+                "value double, props string, database_name string, backup_set_id bigint")
 SNAPSHOT_COMPRESSION = "zstd"
 # Datasets reset by default, and the defaults of replica registration.
 DEFAULT_RESET = ["core_ledger"]
@@ -72,32 +83,60 @@ class Workspace:
             self.write(name, rows)
             return self.store.read(name)
         old = self.table(name)
-        new = rows.join(old.select(*key).distinct(), key, "left_anti").persist()
+        new = rows.join(old.select(*key).distinct(), key, "left_anti")
         if not new.isEmpty():
             self.write(name, old.unionByName(new, allowMissingColumns=True))
         return new
 
+    def saved(self, step: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """What ``make`` gave when the step first ran; later attempts read it back."""
+        if not self.store.exists(f"steps/{step}"):
+            self.write(f"steps/{step}", make())
+        return self.store.read(f"steps/{step}")
+
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Runs ``action``, which must bear repeating, unless an earlier attempt finished it."""
+        if not self.store.exists(f"steps/{step}"):
+            action()
+            self.write(f"steps/{step}", self.spark.range(1))
+
     def changes(self) -> DataFrame:
         return valid_changes(self.change_log, self.table("datasets"))
 
-    def dirty(self, name: str) -> str:
+    def new_changes(self) -> DataFrame:
+        """Valid changes above each dataset's greatest registered ``last_lsn``.
+
+        Older records go before de-duplication, whose key holds the lsn, so a
+        cycle shuffles only what has arrived since the last one.
+        """
+        marks = self.table("backup_sets").groupBy(fold("database_name").alias("database_name")).agg(F.max("last_lsn").alias("last_lsn"))
+        return keep_latest_delivery(changes_after(accepted_records(self.change_log, self.table("datasets")), marks, "last_lsn"))
+
+    def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def replica_rows(self) -> DataFrame:
+        """What every replica written in this workspace holds now."""
+        newest = self.store.read("replica_versions").select(*states.REPLICA, "version")
+        rows = self.spark.read.schema(REPLICA_ROWS).parquet(self.folder("replicas"))
+        return rows.join(newest, [*states.REPLICA, "version"], "left_semi").drop("version")
+
+
+def _step(job: str, now: datetime) -> str:
+    return f"{job}-{now:%Y%m%dT%H%M%S.%f}"
+
 
 # -- registry and segments ---------------------------------------------------
 
 def new_log_rows(ch: DataFrame, backup_sets: DataFrame, names: DataFrame, now: datetime) -> DataFrame:
     """One new log-backup registry row per dataset in ``names`` with its segment's lsn range.
 
-    The segment holds the dataset's valid changes above its high-water mark
+    ``ch`` holds the valid changes above each dataset's high-water mark
     (greatest ``last_lsn`` in the registry). New ids follow the registry's
     greatest id, one per dataset in name order, so they exceed every id.
     """
-    reg = backup_sets.select(fold("database_name").alias("database_name"), "backup_set_id", "last_lsn")
-    hwm = reg.groupBy("database_name").agg(F.max("last_lsn").alias("_hwm"))
     top = _top_id(backup_sets)
-    seg = ch.join(names, "database_name", "left_semi").join(hwm, "database_name", "left").where(
-        F.col("_hwm").isNull() | (F.col("lsn") > F.col("_hwm")))
+    seg = ch.join(names, "database_name", "left_semi")
     stats = seg.groupBy("database_name").agg(
         F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"), F.count("*").alias("row_count"))
     # The name list is one row per dataset; numbering it needs no partitioning.
@@ -126,25 +165,22 @@ def _segment_changes(ch: DataFrame, logs: DataFrame) -> DataFrame:
 def _write_segments(ws: Workspace, seg: DataFrame) -> None:
     """Segment files partitioned by dataset and log id; a retry replaces its own partitions only."""
     (seg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("database_name", "backup_set_id").parquet(ws.dirty("segments")))
+     .partitionBy("database_name", "backup_set_id").parquet(ws.folder("segments")))
 
 
-def _mirror(ws: Workspace, seg: DataFrame, logs: DataFrame, sec: DataFrame) -> DataFrame:
-    """Writes each segment once per distinct shared folder of its dataset's replicas.
+def _mirror(ws: Workspace, logs: DataFrame, sec: DataFrame) -> None:
+    """Writes each segment under its artifact name, once per distinct shared folder of its dataset's replicas.
 
-    Returns the destinations (shared folder plus artifact file name).
+    The stored segments are read back, so the change log is not cleaned again.
+    A folder of the workspace, named by the digest of its path, stands for each shared folder.
     """
-    folders = folded(sec).select("database_name", "common_folder").distinct()
-    names = logs.select("database_name", "backup_set_id",
-                        artifact_file_name("database_name", "backup_start", "kind").alias("file_name"))
-    dest = names.join(folders, "database_name").select(
-        "database_name", "backup_set_id", "common_folder",
-        F.concat("common_folder", "file_name").alias("destination"),
-        F.sha2("common_folder", 256).alias("folder_id"))
-    copies = seg.join(dest.select("database_name", "backup_set_id", "folder_id"), ["database_name", "backup_set_id"])
+    folders = folded(sec).select("database_name", F.sha2("common_folder", 256).alias("folder_id")).distinct()
+    dest = logs.select("database_name", "backup_set_id",
+                       artifact_file_name("database_name", "backup_start", "kind").alias("file_name"))
+    seg = ws.spark.read.schema(SEGMENT_ROWS).parquet(ws.folder("segments"))
+    copies = seg.join(dest.join(folders, "database_name"), ["database_name", "backup_set_id"])
     (copies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("folder_id", "database_name", "backup_set_id").parquet(ws.dirty("mirrors")))
-    return dest
+     .partitionBy("folder_id", "database_name", "backup_set_id", "file_name").parquet(ws.folder("mirrors")))
 
 
 def _registry_rows(logs: DataFrame) -> DataFrame:
@@ -153,41 +189,50 @@ def _registry_rows(logs: DataFrame) -> DataFrame:
 
 # -- restore, promotion ------------------------------------------------------
 
-def _materialise_replicas(ws: Workspace, served: DataFrame) -> None:
-    """Writes the new contents of the replicas in ``served`` (``database_name, server_instance``).
+def _write_replicas(ws: Workspace, rows: DataFrame, positions: DataFrame) -> None:
+    """Writes ``rows`` as the contents of the replicas in ``positions``; all others keep theirs."""
+    version = ws.store.latest_version("replica_versions") + 1
+    (rows.write.mode("overwrite").partitionBy(*states.REPLICA).parquet(f"{ws.folder('replicas')}/version={version}"))
+    new = positions.select(*states.REPLICA, "position", F.lit(version).alias("version"))
+    if version > 1:
+        new = new.unionByName(ws.store.read("replica_versions").join(new, states.REPLICA, "left_anti"))
+    ws.write("replica_versions", new)
+
+
+def _restore_logs(ws: Workspace, plan: DataFrame) -> None:
+    """Writes the new contents of the replicas in ``plan`` (``database_name, server_instance, backup_set_id``).
 
     A replica's contents are its dataset's snapshot rolled forward to the
-    greatest ``last_lsn`` of the logs it has restored; every replica is its
-    own copy. Each write holds only the replicas served in it, and
-    ``replica_versions`` records where each replica's newest contents are.
+    greatest ``last_lsn`` of the logs it has restored, the plan's included.
     """
-    by = ["database_name", "server_instance"]
-    pos = states.replica_positions(ws.table("secondaries"), ws.table("restore_history"), ws.table("backup_sets"))
-    pos = pos.join(served, by, "left_semi")
-    snaps = ws.catalog.snapshots
-    base = snapshot_rows(snaps).join(pos.select(*by), "database_name")
+    restored = ws.table("restore_history").select(*K).unionByName(plan.select(*K))
+    pos = states.replica_positions(ws.table("secondaries"), restored, ws.table("backup_sets")).join(
+        plan.select(*states.REPLICA).distinct(), states.REPLICA, "left_semi")
+    snaps = ws.table("snapshots")
+    base = snapshot_rows(snaps).join(pos.select(*states.REPLICA), "database_name")
     applied = changes_after(ws.changes(), snapshot_positions(snaps)).join(pos, "database_name").where(
         F.col("lsn") <= F.col("position")).drop("position")
-    rows = roll_forward(base, applied, by)
-    version = ws.store.latest_version("replica_versions") + 1
-    (rows.write.mode("overwrite").partitionBy(*by).parquet(f"{ws.dirty('replicas')}/v{version:05d}"))
-    ws.write("replica_versions", pos.withColumn("version", F.lit(version)))
-
-
-def _apply_plan(ws: Workspace, plan: DataFrame, now: datetime, promote_chosen: bool) -> DataFrame:
-    """Restores the plan's logs: replica data, then restore history, then flags."""
-    plan = plan.persist()
-    served = plan.select("database_name", "server_instance").distinct()
-    rows = plan.select(*K, F.lit(now).cast("timestamp_ntz").alias("restore_time"))
-    ws.append("restore_history", rows, K)
-    if not served.isEmpty():
-        _materialise_replicas(ws, served)
-    if promote_chosen:
-        flags = restore.promoted_flags(ws.table("secondaries"), plan)
-        ws.write("secondaries", flags.select(
-            "database_name", "server_instance", "common_folder", "data_folder", "log_folder", "standby_location",
-            F.col("is_current").alias("is_current_standby")))
-    return plan
+    _write_replicas(ws, roll_forward(base, applied, states.REPLICA), pos)
+
+
+def _apply_plan(ws: Workspace, step: str, plan: DataFrame, now: datetime) -> None:
+    """Restores the saved plan's logs: replica data, then restore history, then flags."""
+    promoted = ws.saved(f"{step}/promoted", lambda: restore.promotions(ws.table("secondaries"), plan))
+
+    def apply() -> None:
+        todo = plan.join(folded(ws.table("restore_history")).select(*K), K, "left_anti")
+        if not todo.isEmpty():
+            _restore_logs(ws, todo)
+            ws.append("restore_history", todo.select(*K, F.lit(now).cast("timestamp_ntz").alias("restore_time")), K)
+        _write_flags(ws, restore.promoted_flags(ws.table("secondaries"), promoted))
+
+    ws.once(f"{step}/applied", apply)
+
+
+def _write_flags(ws: Workspace, flags: DataFrame) -> None:
+    ws.write("secondaries", flags.select(
+        "database_name", "server_instance", "common_folder", "data_folder", "log_folder", "standby_location",
+        F.col("is_current").alias("is_current_standby")))
 
 
 # -- jobs --------------------------------------------------------------------
@@ -198,79 +243,64 @@ def cut_log_segments(spark: SparkSession, root: str, now: datetime = AS_OF, kind
     check_kind(kind)
     ws = Workspace(spark, root, workspace, "cut")
     names = registered_names(ws.table("datasets"))
-    logs = new_log_rows(ws.changes(), ws.table("backup_sets"), names, now).persist()
-    _write_segments(ws, _segment_changes(ws.changes(), logs))
+    new = ws.new_changes()
+    ws.write("cut_logs", new_log_rows(new, ws.table("backup_sets"), names, now))
+    logs = ws.store.read("cut_logs")
+    _write_segments(ws, _segment_changes(new, logs))
     ws.write("backup_sets", ws.table("backup_sets").unionByName(_registry_rows(logs)))
     return logs.select("database_name", "backup_set_id", "kind", "name", "backup_start", "first_lsn", "last_lsn",
                        "row_count")
 
 
-def _ship(ws: Workspace, now: datetime) -> DataFrame:
-    """One shipping cycle over ``ws``; returns the per-dataset summary."""
+def _ship(ws: Workspace, now: datetime, step: str) -> DataFrame:
+    """One shipping cycle over ``ws``, known to reruns as ``step``; returns the per-dataset summary."""
     sec = ws.table("secondaries")
     names = registered_names(ws.table("datasets")).join(
         replicas(sec).select("database_name").distinct(), "database_name", "left_semi")
-    # The cycle's choice is saved first, so a rerun finishes it instead of rotating again.
-    cycles = ws.table("cycles") if ws.store.exists("cycles") else None
-    done = cycles.where(F.col("cycle_at") == F.lit(now).cast("timestamp_ntz")) if cycles is not None else None
-    if done is None or done.isEmpty():
-        chosen = rotation.next_standby(sec).join(names, "database_name", "left_semi").select(
-            "database_name", "chosen", F.lit(now).cast("timestamp_ntz").alias("cycle_at"))
-        ws.write("cycles", chosen if cycles is None else cycles.unionByName(chosen))
-        done = ws.table("cycles").where(F.col("cycle_at") == F.lit(now).cast("timestamp_ntz"))
-    reg = ws.table("backup_sets")
-    already = reg.where((F.col("kind") == "trn") & (F.col("backup_start") == F.lit(now).cast("timestamp_ntz"))
-                        & F.col("name").endswith("_ShipLog")).select(fold("database_name").alias("database_name"))
-    todo = names.join(already, "database_name", "left_anti")
-    logs = new_log_rows(ws.changes(), reg, todo, now).persist()
-    if not logs.isEmpty():
-        seg = _segment_changes(ws.changes(), logs)
-        _write_segments(ws, seg)
-        _mirror(ws, seg, logs, sec)
-        ws.write("backup_sets", reg.unionByName(_registry_rows(logs)))
-    this = ws.table("backup_sets").where(
-        (F.col("kind") == "trn") & (F.col("backup_start") == F.lit(now).cast("timestamp_ntz"))).select(
-        fold("database_name").alias("database_name"), "backup_set_id", "first_lsn", "last_lsn", "backup_start", "kind")
-    this = this.join(names, "database_name", "left_semi")
-    file_name = artifact_file_name("database_name", "backup_start", "kind")
-    bh_rows = this.join(replicas(sec).select("database_name", "server_instance", "common_folder"), "database_name").select(
-        "database_name", "server_instance", "backup_set_id", F.concat("common_folder", file_name).alias("location"),
-        F.lit(now).cast("timestamp_ntz").alias("backup_time"))
-    ws.append("backup_history", bh_rows, K)
-    counts = ws.changes().join(this, "database_name").where(
-        F.col("lsn").between(F.col("first_lsn"), F.col("last_lsn"))).groupBy("database_name").agg(
-        F.count("*").alias("change_count"))
-    pend = history.pending_logs(ws.table("backup_history"), ws.table("restore_history"))
-    target = done.select("database_name", F.col("chosen").alias("server_instance")).where(
-        F.col("server_instance").isNotNull())
-    plan = pend.join(target, ["database_name", "server_instance"], "left_semi")
-    w = Window.partitionBy("database_name", "server_instance").orderBy(F.col("backup_set_id").desc())
-    plan = plan.withColumn("rn", F.row_number().over(w)).persist()
+    chosen = ws.saved(f"{step}/chosen", lambda: rotation.next_standby(sec).join(
+        names, "database_name", "left_semi").select("database_name", "chosen"))
+    new = ws.new_changes()
+    logs = ws.saved(f"{step}/logs", lambda: new_log_rows(new, ws.table("backup_sets"), names, now))
+
+    def cut() -> None:
+        _write_segments(ws, _segment_changes(new, logs))
+        _mirror(ws, logs, sec)
+        file_name = artifact_file_name("database_name", "backup_start", "kind")
+        rows = logs.join(replicas(sec).select(*states.REPLICA, "common_folder"), "database_name").select(
+            *K, F.concat("common_folder", file_name).alias("location"),
+            F.lit(now).cast("timestamp_ntz").alias("backup_time"))
+        ws.append("backup_sets", _registry_rows(logs), ["backup_set_id"])
+        ws.append("backup_history", rows, K)
+
+    ws.once(f"{step}/cut", cut)
+
+    def pending() -> DataFrame:
+        target = chosen.where(F.col("chosen").isNotNull()).select("database_name", F.col("chosen").alias("server_instance"))
+        logs_left = history.pending_logs(ws.table("backup_history"), ws.table("restore_history"))
+        w = Window.partitionBy(*states.REPLICA).orderBy(F.col("backup_set_id").desc())
+        return logs_left.join(target, states.REPLICA, "left_semi").withColumn("rn", F.row_number().over(w))
+
+    plan = ws.saved(f"{step}/plan", pending)
+    _apply_plan(ws, step, plan, now)
     restored = plan.groupBy("database_name").agg(F.count("*").alias("restored_count"))
-    summary = this.select("database_name", "first_lsn", "last_lsn").join(counts, "database_name", "left").join(
-        done.select("database_name", "chosen"), "database_name", "left").join(restored, "database_name", "left")
-    summary = summary.select(
-        "database_name", F.coalesce("change_count", F.lit(0)).cast("bigint").alias("change_count"),
-        "first_lsn", "last_lsn", "chosen", F.coalesce("restored_count", F.lit(0)).cast("bigint").alias("restored_count"))
-    ws.write("cycle_summary", summary)
-    _apply_plan(ws, plan, now, promote_chosen=True)
-    return ws.store.read("cycle_summary")
+    return logs.join(chosen, "database_name", "left").join(restored, "database_name", "left").select(
+        "database_name", F.col("row_count").alias("change_count"), "first_lsn", "last_lsn", "chosen",
+        F.coalesce("restored_count", F.lit(0)).cast("bigint").alias("restored_count"))
 
 
 def ship_log_cycle(spark: SparkSession, root: str, now: datetime = AS_OF, workspace: str | None = None) -> DataFrame:
     """One shipping cycle: cut, mirror and record a log per dataset, restore the next standby."""
-    return _ship(Workspace(spark, root, workspace, "ship"), now)
+    return _ship(Workspace(spark, root, workspace, "ship"), now, _step("ship", now))
 
 
 def restore_next_standby(spark: SparkSession, root: str, now: datetime = AS_OF,
                          workspace: str | None = None) -> DataFrame:
     """Applies each dataset's pending logs to its next standby and makes it the readable standby."""
     ws = Workspace(spark, root, workspace, "restore")
-    plan = restore.restore_next_standby_plan(ws.table("secondaries"), ws.table("backup_history"),
-                                             ws.table("restore_history"))
-    ws.write("restore_plan", plan)
-    plan = ws.store.read("restore_plan")
-    _apply_plan(ws, plan, now, promote_chosen=True)
+    step = _step("restore", now)
+    plan = ws.saved(f"{step}/plan", lambda: restore.restore_next_standby_plan(
+        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")))
+    _apply_plan(ws, step, plan, now)
     return plan.select(*restore.PLAN_COLUMNS)
 
 
@@ -278,14 +308,13 @@ def prepare_all_replicas(spark: SparkSession, root: str, now: datetime = AS_OF,
                          workspace: str | None = None) -> DataFrame:
     """Applies every replica's pending logs and moves the standby flag to the next replica."""
     ws = Workspace(spark, root, workspace, "prepare")
-    return _prepare_all(ws, now)
+    return _prepare_all(ws, now, _step("prepare", now))
 
 
-def _prepare_all(ws: Workspace, now: datetime) -> DataFrame:
-    plan = restore.prepare_all_plan(ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history"))
-    ws.write("restore_plan", plan)
-    plan = ws.store.read("restore_plan")
-    _apply_plan(ws, plan, now, promote_chosen=True)
+def _prepare_all(ws: Workspace, now: datetime, step: str) -> DataFrame:
+    plan = ws.saved(f"{step}/plan", lambda: restore.prepare_all_plan(
+        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")))
+    _apply_plan(ws, step, plan, now)
     return plan.select(*restore.PLAN_COLUMNS)
 
 
@@ -294,12 +323,10 @@ def promote_standby(spark: SparkSession, root: str, workspace: str | None = None
     ws = Workspace(spark, root, workspace, "promote")
     sec = ws.table("secondaries")
     plan = restore.restore_next_standby_plan(sec, ws.table("backup_history"), ws.table("restore_history"))
-    flags = restore.promoted_flags(sec, plan)
+    flags = restore.promoted_flags(sec, restore.promotions(sec, plan))
     ws.write("secondaries_flags", flags)
     out = ws.store.read("secondaries_flags")
-    ws.write("secondaries", out.select(
-        "database_name", "server_instance", "common_folder", "data_folder", "log_folder", "standby_location",
-        F.col("is_current").alias("is_current_standby")))
+    _write_flags(ws, out)
     return out.select("database_name", "server_instance", "was_current", "is_current")
 
 
@@ -341,7 +368,11 @@ def full_snapshot(spark: SparkSession, root: str, workspace: str | None = None)
     return _snapshot(ws).select("database_name", "as_of_lsn", "row_count", "value_sum")
 
 
-def _snapshot(ws: Workspace) -> DataFrame:
+def _snapshot(ws: Workspace, name: str = "full_snapshots") -> DataFrame:
+    """Writes every registered dataset's contents as table ``name``, and its log position beside it.
+
+    Positions are a table of their own (``<name>_positions``), so a dataset without rows has one too.
+    """
     ds = ws.table("datasets")
     ch = ws.changes()
     snaps = ws.catalog.snapshots
@@ -354,8 +385,12 @@ def _snapshot(ws: Workspace) -> DataFrame:
         "database_name", F.coalesce("_top", "as_of_lsn").alias("as_of_lsn"))
     rows = state.join(asof, "database_name").select(
         "database_name", "row_key", "value", "props", "as_of_lsn", F.current_timestamp().cast("timestamp_ntz").alias("taken_at"))
-    ws.write("full_snapshots", rows, partition_by=["database_name"], compression=SNAPSHOT_COMPRESSION)
-    written = ws.store.read("full_snapshots")
+    if name == "snapshots":  # it takes the stored table's place, so other datasets keep their rows
+        rows = rows.unionByName(snaps.join(names.select(F.col("database_name").alias("_db")),
+                                           fold(snaps["database_name"]) == F.col("_db"), "left_anti"))
+    ws.write(name, rows, partition_by=["database_name"], compression=SNAPSHOT_COMPRESSION)
+    ws.write(f"{name}_positions", asof)
+    written = ws.store.read(name)
     agg = written.groupBy("database_name").agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
     return asof.join(agg, "database_name", "left").select(
         "database_name", "as_of_lsn", F.coalesce("row_count", F.lit(0)).alias("row_count"), "value_sum")
@@ -371,12 +406,8 @@ def _seed(ws: Workspace, snaps: DataFrame, reps: DataFrame) -> DataFrame:
     s = snaps.select(fold("database_name").alias("database_name"), "row_key", "value", "props",
                      F.col("as_of_lsn").alias("lsn"))
     r = reps.select("database_name", "server_instance")
-    version = ws.store.latest_version("replica_versions") + 1
-    (s.join(r, "database_name").write.mode("overwrite").partitionBy("database_name", "server_instance")
-     .parquet(f"{ws.dirty('replicas')}/v{version:05d}"))
-    pos = snapshot_positions(snaps).select("database_name", "as_of_lsn")
-    ws.write("replica_versions", r.join(pos, "database_name", "left").select(
-        "database_name", "server_instance", F.col("as_of_lsn").alias("position"), F.lit(version).alias("version")))
+    pos = snapshot_positions(snaps).select("database_name", F.col("as_of_lsn").alias("position"))
+    _write_replicas(ws, s.join(r, "database_name"), r.join(pos, "database_name", "left"))
     agg = s.groupBy("database_name").agg(F.count("*").alias("rows"), F.sum("value").alias("value_sum"),
                                          F.max("lsn").alias("as_of_lsn"))
     out = r.join(agg, "database_name", "left")
@@ -391,28 +422,31 @@ def initialize_replication(spark: SparkSession, root: str, now: datetime = AS_OF
     reps = replicas(ws.table("secondaries")).join(registered_names(ws.table("datasets")), "database_name",
                                                    "left_semi")
     names = reps.select("database_name").distinct()
-    _snapshot(ws)
-    snaps = ws.store.read("full_snapshots").join(names, "database_name", "left_semi")
-    full = snaps.groupBy("database_name").agg(F.max("as_of_lsn").alias("last_lsn"))
-    full = names.join(full, "database_name", "left")
-    top = _top_id(ws.table("backup_sets"))
+    step = _step("initialize", now)
+    ws.once(f"{step}/snapshot", lambda: _snapshot(ws, "snapshots"))
+    snaps = ws.store.read("snapshots").join(names, "database_name", "left_semi")
     now_c = F.lit(now).cast("timestamp_ntz")
-    full = full.select(
-        (F.lit(top) + F.row_number().over(Window.orderBy("database_name"))).cast("bigint").alias("backup_set_id"),
-        "database_name", F.concat("database_name", F.lit("_ShipFull")).alias("name"), F.lit("bak").alias("kind"),
-        now_c.alias("backup_start"), now_c.alias("backup_finish"), F.lit(None).cast("bigint").alias("first_lsn"),
-        "last_lsn")
-    ws.write("backup_sets", ws.table("backup_sets").unionByName(_registry_rows(full)))
-    _reset(ws, names)
-    _seed(ws, snaps, reps)
-    _ship(ws, now)
-    _prepare_all(ws, now)
+
+    def full_backups() -> DataFrame:
+        top = _top_id(ws.table("backup_sets"))
+        return names.join(ws.store.read("snapshots_positions"), "database_name", "left").select(
+            (F.lit(top) + F.row_number().over(Window.orderBy("database_name"))).cast("bigint").alias("backup_set_id"),
+            "database_name", F.concat("database_name", F.lit("_ShipFull")).alias("name"), F.lit("bak").alias("kind"),
+            now_c.alias("backup_start"), now_c.alias("backup_finish"), F.lit(None).cast("bigint").alias("first_lsn"),
+            F.col("as_of_lsn").alias("last_lsn"))
+
+    full = ws.saved(f"{step}/full", full_backups)
+    ws.append("backup_sets", _registry_rows(full), ["backup_set_id"])
+    ws.once(f"{step}/reset", lambda: _reset(ws, names))
+    ws.once(f"{step}/seed", lambda: _seed(ws, snaps, reps))
+    _ship(ws, now, f"{step}/ship")
+    _prepare_all(ws, now, f"{step}/prepare")
     sec = replicas(ws.table("secondaries")).join(names, "database_name", "left_semi")
-    live = snaps.groupBy("database_name").agg(F.count("*").alias("live_rows"))
+    live = ws.replica_rows().groupBy(*states.REPLICA).agg(F.count("*").alias("live_rows"))
     key = ["database_name", "server_instance"]
     b = folded(ws.table("backup_history")).groupBy(*key).agg(F.count("*").alias("backup_rows"))
     r = folded(ws.table("restore_history")).groupBy(*key).agg(F.count("*").alias("restore_rows"))
-    out = sec.join(live, "database_name", "left").join(b, key, "left").join(r, key, "left")
+    out = sec.join(live, key, "left").join(b, key, "left").join(r, key, "left")
     return out.select(*key, F.coalesce("live_rows", F.lit(0)).alias("live_rows"),
                       F.coalesce("backup_rows", F.lit(0)).alias("backup_rows"),
                       F.coalesce("restore_rows", F.lit(0)).alias("restore_rows"), "is_current_standby")
@@ -423,13 +457,16 @@ def cleanup_history(spark: SparkSession, root: str, now: datetime = AS_OF, days_
     """Purges history rows of logs that are old and no longer needed by any replica."""
     ws = Workspace(spark, root, workspace, "cleanup")
     bh, rh = ws.table("backup_history"), ws.table("restore_history")
-    cut = retention.retention_cutoff(bh, rh, now, days_old, require)
-    ws.write("retention_cutoffs", cut)
-    cut = ws.store.read("retention_cutoffs")
-    ws.write("purge_summary", retention.purge_summary(bh, rh, cut))
-    ws.write("backup_history", retention.purge(bh, cut))
-    ws.write("restore_history", retention.purge(rh, cut))
-    return ws.store.read("purge_summary")
+    step = _step(f"cleanup-{require}-{days_old}", now)
+    cut = ws.saved(f"{step}/cutoffs", lambda: retention.retention_cutoff(bh, rh, now, days_old, require))
+    summary = ws.saved(f"{step}/summary", lambda: retention.purge_summary(bh, rh, cut))
+
+    def purge() -> None:
+        ws.write("backup_history", retention.purge(bh, cut))
+        ws.write("restore_history", retention.purge(rh, cut))
+
+    ws.once(f"{step}/purged", purge)
+    return summary
 
 
 def cleanup_history_any_rule(spark: SparkSession, root: str, now: datetime = AS_OF, days_old: int = 7,

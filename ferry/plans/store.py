@@ -10,6 +10,7 @@ attempt overwrites, so every write is safe to retry.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from datetime import datetime
@@ -17,6 +18,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,20 +57,26 @@ class TableStore:
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:05d}"
 
-    def latest_version(self, name: str) -> int:
+    def _committed(self, name: str) -> dict[int, str]:
+        """Committed versions of a table with their schemas; none if it was never written."""
         try:
-            row = self.spark.read.parquet(self._manifest(name)).agg(F.max("version")).first()
+            rows = self.spark.read.schema("version int, schema string").parquet(self._manifest(name)).collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0
-        return int(row[0] or 0)
+            return {}
+        return {r.version: r.schema for r in rows}
+
+    def latest_version(self, name: str) -> int:
+        return max(self._committed(name), default=0)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        v = version or self.latest_version(name)
+        """A version with the column types it was written with, those of partition columns included."""
+        found = self._committed(name)
+        v = version or max(found, default=0)
         if v == 0:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(name, v))
+        return self.spark.read.schema(StructType.fromJson(json.loads(found[v]))).parquet(self.path(name, v))
 
     def exists(self, name: str) -> bool:
         return self.latest_version(name) > 0
@@ -83,14 +91,6 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name, v))
-        entry = self.spark.range(1).select(F.lit(v).alias("version"), F.current_timestamp().alias("committed_at"))
+        entry = self.spark.range(1).select(F.lit(v).alias("version"), F.lit(df.schema.json()).alias("schema"))
         entry.coalesce(1).write.mode("append").parquet(self._manifest(name))
         return v
-
-    def append(self, name: str, rows: DataFrame, key: list[str]) -> int:
-        """New version = previous rows plus those of ``rows`` whose key is not there yet."""
-        if not self.exists(name):
-            return self.write(name, rows)
-        old = self.read(name)
-        new = rows.join(old.select(*key), key, "left_anti")
-        return self.write(name, old.unionByName(new, allowMissingColumns=True))

@@ -6,11 +6,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: zone-less times in UTC, adaptive execution
 # (runtime broadcast of small sides, partition coalescing, skew splitting).
+# Grouping by dataset and key must not reuse a distribution by dataset alone,
+# which would put a whole dataset into one task.
 SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
 }
 
 

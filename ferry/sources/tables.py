@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.schemas import TABLES
+from ferry.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,4 +47,5 @@ class Catalog:
 
 
 def load_tables(spark: SparkSession, root: str) -> Catalog:
-    return Catalog(spark, root)
+    """The tables under ``root``, in a session with the settings the jobs rely on."""
+    return Catalog(configure(spark), root)
