@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-#: Texts are long rows: so many at a time go to Python, which bounds the memory of its workers.
-TEXTS_PER_BATCH = "1000"
+#: Bytes of rows that go to Python at a time, which bounds the memory of its workers however long texts are.
+BATCH_BYTES = 2 << 20
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def shared_folder(spark: SparkSession) -> str:
