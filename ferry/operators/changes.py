@@ -26,6 +26,7 @@ from ferry.functions import fold, op_code
 REJECT_REASONS = ["null_lsn", "null_key", "bad_op", "unknown_dataset"]
 
 CHANGE_COLUMNS = ["database_name", "lsn", "commit_time", "ingested_at", "row_key", "op", "value", "props"]
+PAYLOAD = ["value", "props"]
 STATE_COLUMNS = ["database_name", "row_key", "value", "props", "lsn"]
 
 
@@ -69,10 +70,12 @@ def keep_latest_delivery(records: DataFrame) -> DataFrame:
 
     The struct leads with ``ingested_at``; the remaining fields only break ties
     between byte-equal re-deliveries, which makes the choice deterministic.
+    Records without payload columns stay without them, and the choice is the same.
     """
-    w = F.max(F.struct("ingested_at", "commit_time", "row_key", "op", "value", "props")).alias("w")
+    payload = [c for c in PAYLOAD if c in records.columns]
+    w = F.max(F.struct("ingested_at", "commit_time", "row_key", "op", *payload)).alias("w")
     out = records.groupBy("database_name", "lsn").agg(w)
-    return out.select("database_name", "lsn", "w.commit_time", "w.ingested_at", "w.row_key", "w.op", "w.value", "w.props")
+    return out.select("database_name", "lsn", "w.commit_time", "w.ingested_at", "w.row_key", "w.op", *[f"w.{c}" for c in payload])
 
 
 def valid_changes(change_log: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -80,6 +83,11 @@ def valid_changes(change_log: DataFrame, datasets: DataFrame) -> DataFrame:
     return keep_latest_delivery(accepted_records(change_log, datasets))
 
 
+def valid_change_heads(change_log: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The clean change log without payloads, for jobs that only count: they are neither read nor shuffled."""
+    return keep_latest_delivery(accepted_records(change_log, datasets).drop(*PAYLOAD))
+
+
 def snapshot_positions(snapshots: DataFrame) -> DataFrame:
     """Per dataset: the snapshot's ``as_of_lsn`` and ``taken_at``."""
     return snapshots.groupBy(fold("database_name").alias("database_name")).agg(

@@ -6,32 +6,29 @@ ordinary grouped aggregations on the cluster; nothing is collected.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import seconds_between
-from ferry.operators.history import K, backup_restore_pairs, distinct_backups, distinct_restores
+from ferry.operators.history import K, backup_restore_pairs, distinct_backups, distinct_restores, pending_logs
 
 REPLICA = ["database_name", "server_instance"]
 
 
-def hourly_volume_forecast(changes: DataFrame, day: datetime, history_days: int = 7) -> DataFrame:
+def hourly_volume_forecast(changes: DataFrame, day: datetime) -> DataFrame:
     """Changes expected per dataset in each hour of ``day``, from the days before it.
 
-    The forecast for hour h is the mean count at hour h over the last
-    ``history_days`` whole days before ``day`` on which the dataset already
-    existed (hours without changes count as zero). Only changes committed
-    before ``day`` are read.
+    The forecast for hour h is the mean count at hour h over all whole days
+    before ``day`` on which the dataset already existed (hours without changes
+    count as zero). Only changes committed before ``day`` are read.
     """
     start = F.lit(day).cast("timestamp_ntz")
     train = changes.where(F.col("commit_time") < start)
     first = train.groupBy("database_name").agg(F.min("commit_time").alias("_first"))
-    # Whole days observed: from the day after the first change, at most history_days.
-    full_from = F.to_timestamp_ntz(F.date_add(F.to_date("_first"), 1))
-    lo = F.greatest(full_from, F.lit(day - timedelta(days=history_days)).cast("timestamp_ntz"))
-    first = first.withColumn("_lo", lo).withColumn(
+    # Whole days observed: from the day after the first change.
+    first = first.withColumn("_lo", F.to_timestamp_ntz(F.date_add(F.to_date("_first"), 1))).withColumn(
         "_days", F.greatest(F.lit(1), F.date_diff(start, F.col("_lo"))))
     t = train.join(first, "database_name").where(F.col("commit_time") >= F.col("_lo"))
     per_hour = t.groupBy("database_name", F.hour("commit_time").alias("_h")).agg(F.count("*").alias("_n"))
@@ -99,22 +96,33 @@ def predict_delay(model: DataFrame, test: DataFrame, overall_median: DataFrame)
     return j.select(*REPLICA, "backup_set_id", pred.cast("double").alias("predicted_s"))
 
 
-def lag_anomalies(bh: DataFrame, rh: DataFrame, window: int = 48, z_limit: float = 3.0,
-                  limit_minutes: float = 180.0) -> DataFrame:
-    """Restore delays far from their replica's recent pattern.
+def lag_anomalies(bh: DataFrame, rh: DataFrame, now: datetime, history_hours: int = 48, z_limit: float = 3.0,
+                  limit_minutes: float = 180.0, usual_spread_s: float = 1800.0) -> DataFrame:
+    """Logs whose restore takes much longer than their replica's recent ones, restored or still waiting at ``now``.
 
-    Each pair is compared with the mean and spread of the replica's previous
-    ``window`` delays (known before it); a z-score above ``z_limit`` flags it,
-    whether or not the delay already breaches the fixed ``limit_minutes``.
+    A waiting log's delay is its age, so a replica that stops restoring is
+    flagged while it stands still. Each delay is compared with those of the
+    restores that ended in the ``history_hours`` before the log was backed up.
+    Their spread is blended with ``usual_spread_s``, which counts as much as
+    eight restores; without any restore there is no score.
     """
-    p = delay_examples(bh, rh).select(*REPLICA, "backup_set_id", "backup_time", "restore_time", "delay_s")
-    w = Window.partitionBy(*REPLICA).orderBy("backup_time", "backup_set_id").rowsBetween(-window, -1)
-    p = p.withColumn("baseline_s", F.avg("delay_s").over(w)).withColumn(
-        "_sd", F.stddev_pop("delay_s").over(w)).withColumn("_n", F.count("delay_s").over(w))
-    z = (F.col("delay_s") - F.col("baseline_s")) / F.greatest(F.col("_sd"), F.lit(60.0))
-    p = p.withColumn("z", F.when(F.col("_n") >= 8, z))
+    now_c = F.lit(now).cast("timestamp_ntz")
+    done = backup_restore_pairs(bh, rh).where(F.col("restore_time").isNotNull()).select(*K, "backup_time", "restore_time")
+    waiting = pending_logs(bh, rh).where(F.col("backup_time") <= now_c).select(
+        *K, "backup_time", F.lit(None).cast("timestamp_ntz").alias("restore_time"))
+    logs = done.unionByName(waiting).withColumn(
+        "delay_s", seconds_between(F.col("backup_time"), F.coalesce("restore_time", now_c)))
+    # One time-ordered pass per replica: a restore is an event that later backups look back on.
+    ended = done.select(*K, F.col("restore_time").alias("_t"), seconds_between("backup_time", "restore_time").alias("_past"))
+    events = logs.withColumn("_t", F.col("backup_time")).unionByName(ended, allowMissingColumns=True)
+    since = F.timestamp_diff("SECOND", F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("_t"))
+    w = Window.partitionBy(*REPLICA).orderBy(since).rangeBetween(-history_hours * 3600, -1)
+    n = F.count("_past").over(w)
+    spread = F.sqrt((n * F.coalesce(F.var_pop("_past").over(w), F.lit(0.0)) + 8 * usual_spread_s**2) / (n + 8))
+    p = events.withColumn("baseline_s", F.avg("_past").over(w)).withColumn("_spread", spread).where(F.col("delay_s").isNotNull())
+    z = (F.col("delay_s") - F.col("baseline_s")) / F.col("_spread")
     return p.select(
-        *REPLICA, "backup_set_id", "backup_time", "restore_time", "delay_s", "baseline_s", "z",
-        F.coalesce(F.col("z") > z_limit, F.lit(False)).alias("is_anomaly"),
+        *K, "backup_time", "restore_time", "delay_s", "baseline_s", z.alias("z"),
+        F.coalesce(z > z_limit, F.lit(False)).alias("is_anomaly"),
         (F.col("delay_s") > limit_minutes * 60).alias("breaches_limit"),
     )

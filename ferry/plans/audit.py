@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators import audit
-from ferry.operators.changes import valid_changes
+from ferry.operators.changes import valid_change_heads
 from ferry.plans.store import shared_folder
 from ferry.sources import load_tables
 
@@ -28,7 +28,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 def chain_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Gaps, overlaps and unknown kinds in each dataset's backup chain."""
     c = load_tables(spark, root)
-    return audit.chain_integrity(c.backup_sets, valid_changes(c.change_log, c.datasets))
+    return audit.chain_integrity(c.backup_sets, valid_change_heads(c.change_log, c.datasets))
 
 
 def chain_walk(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,9 @@ from ferry.sources.tables import table_path
 PAST_MOMENT = datetime(2026, 3, 7)
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
+def _heads(spark: SparkSession, root: str) -> DataFrame:
     c = load_tables(spark, root)
-    return ch.valid_changes(c.change_log, c.datasets)
+    return ch.valid_change_heads(c.change_log, c.datasets)
 
 
 def apply_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def conflicting_records(spark: SparkSession, root: str) -> DataFrame:
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after the log backup covering them was cut."""
     c = load_tables(spark, root)
-    return profile.late_changes(ch.valid_changes(c.change_log, c.datasets), c.backup_sets)
+    return profile.late_changes(ch.valid_change_heads(c.change_log, c.datasets), c.backup_sets)
 
 
 def unregistered_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -72,22 +72,22 @@ def unregistered_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def change_volume_by_window(spark: SparkSession, root: str) -> DataFrame:
     """Upserts, deletes and distinct keys per dataset and 30-minute commit window."""
-    return volume.change_volume_by_window(_valid(spark, root))
+    return volume.change_volume_by_window(_heads(spark, root))
 
 
 def hot_keys_top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten most changed keys of each dataset."""
-    return volume.hot_keys_top(_valid(spark, root), n)
+    return volume.hot_keys_top(_heads(spark, root), n)
 
 
 def distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct keys per dataset in one pass (exact for small datasets)."""
-    return volume.distinct_keys_approx(_valid(spark, root))
+    return volume.distinct_keys_approx(_heads(spark, root))
 
 
 def heavy_hitter_keys_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Keys taking at least ``min_share`` of their dataset's changes, from mergeable summaries."""
-    return volume.heavy_hitter_keys_approx(_valid(spark, root), min_share)
+    return volume.heavy_hitter_keys_approx(_heads(spark, root), min_share)
 
 
 def ingest_change_files(spark: SparkSession, root: str, source: str | None = None,
@@ -95,19 +95,31 @@ def ingest_change_files(spark: SparkSession, root: str, source: str | None = Non
     """Reads raw change files with the declared schema, quarantines bad records, writes the clean log.
 
     The clean log is written partitioned by dataset and invalid records go to
-    ``quarantine`` with their reason. A table becomes visible only once its
-    version is committed, so a run stopped half way leaves nothing half
-    written; rerunning with the same workspace returns the committed log
-    without writing any record again.
+    ``quarantine`` with their reason and file. A run with an earlier one's
+    workspace reads only files that are new since, and merges them into the
+    log. Files count as ingested once all else is written; those of a run
+    stopped half way are read again and take the place of what it wrote.
     """
     store = TableStore(spark, workspace or new_workspace(spark, "ingest"))
-    if store.exists("change_log_clean"):
-        return store.read("change_log_clean").select(*ch.CHANGE_COLUMNS)
-    raw = spark.read.schema(CHANGE_LOG).parquet(source or table_path(root, "change_log"))
+    raw = spark.read.schema(CHANGE_LOG).parquet(source or table_path(root, "change_log")).withColumn(
+        "source_file", F.col("_metadata.file_path"))
+    files = raw.select("source_file").distinct()
+    if store.exists("ingested_files"):
+        known = store.read("ingested_files")
+        files = files.join(known, "source_file", "left_anti")
+        if files.isEmpty():
+            return store.read("change_log_clean").select(*ch.CHANGE_COLUMNS)
+        raw = raw.join(known, "source_file", "left_anti")
     c = ch.classify_changes(raw, load_tables(spark, root).datasets)
-    store.write("quarantine", c.where(F.col("reason").isNotNull()).select(*CHANGE_LOG.fieldNames(), "reason"))
-    clean = ch.keep_latest_delivery(c.where(F.col("reason").isNull()).select(
+    bad = c.where(F.col("reason").isNotNull()).select(*CHANGE_LOG.fieldNames(), "reason", "source_file")
+    clean = c.where(F.col("reason").isNull()).select(
         F.col("dataset").alias("database_name"), "lsn", "commit_time", "ingested_at", "row_key",
-        F.col("op_code").alias("op"), "value", "props"))
-    store.write("change_log_clean", clean, partition_by=["database_name"])
+        F.col("op_code").alias("op"), "value", "props")
+    if store.exists("quarantine"):
+        bad = bad.unionByName(store.read("quarantine").join(files, "source_file", "left_anti"))
+    if store.exists("change_log_clean"):
+        clean = clean.unionByName(store.read("change_log_clean"))
+    store.write("quarantine", bad)
+    store.write("change_log_clean", ch.keep_latest_delivery(clean), partition_by=["database_name"])
+    store.write("ingested_files", files.unionByName(known) if store.exists("ingested_files") else files)
     return store.read("change_log_clean").select(*ch.CHANGE_COLUMNS)

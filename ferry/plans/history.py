@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators import delays, history
-from ferry.operators.changes import valid_changes
+from ferry.operators.changes import valid_change_heads
 from ferry.sources import load_tables
 
 # Moment the analysed history was captured: the end of the shipping window
@@ -60,5 +60,5 @@ def restore_sessions(spark: SparkSession, root: str, gap_minutes: int = 10) -> D
 def commit_to_restore_latency(spark: SparkSession, root: str) -> DataFrame:
     """Latency from each change's commit to its restore on each replica."""
     c = load_tables(spark, root)
-    changes = valid_changes(c.change_log, c.datasets)
+    changes = valid_change_heads(c.change_log, c.datasets)
     return delays.commit_to_restore_latency(changes, c.backup_sets, c.restore_history)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import models
-from ferry.operators.changes import valid_changes
+from ferry.operators.changes import valid_change_heads
+from ferry.plans.history import AS_OF
 from ferry.sources import load_tables
 
 # The day forecast from the days before it, and the start of the held-out restore pairs.
@@ -19,7 +20,7 @@ DELAY_TEST_FROM = datetime(2026, 3, 10)
 def change_volume_forecast(spark: SparkSession, root: str, day: datetime = FORECAST_DAY) -> DataFrame:
     """Changes expected per dataset and hour of ``day``, learnt only from earlier changes."""
     c = load_tables(spark, root)
-    return models.hourly_volume_forecast(valid_changes(c.change_log, c.datasets), day)
+    return models.hourly_volume_forecast(valid_change_heads(c.change_log, c.datasets), day)
 
 
 def restore_delay_model(spark: SparkSession, root: str, test_from: datetime = DELAY_TEST_FROM) -> DataFrame:
@@ -32,7 +33,7 @@ def restore_delay_model(spark: SparkSession, root: str, test_from: datetime = DE
     return models.predict_delay(models.fit_delay_model(train), test, overall)
 
 
-def lag_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
-    """Restore delays that depart from their replica's recent pattern, flagged before any fixed limit."""
+def lag_anomaly_detection(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
+    """Logs restored, or waiting at ``now``, much later than their replica's recent pattern."""
     c = load_tables(spark, root)
-    return models.lag_anomalies(c.backup_history, c.restore_history)
+    return models.lag_anomalies(c.backup_history, c.restore_history, now)
