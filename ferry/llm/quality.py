@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects a document whose value reaches a cutoff. Per stratum and rule, cutoffs of a
-fixed grid are tested from the most lenient one on: an exact binomial test on good
-documents must show that few of them go. The first failure ends the sequence, so the grid
-needs no correction; strata and rules share the error probability. Of the certified cutoffs,
-the one that rejects most bad documents is used, or none if no bad document would go.
+A rule rejects a document whose value reaches a cutoff. Per stratum, the cutoffs of all
+rules stand in one order, and are taken together from the first one on: an exact binomial
+test on good documents must show that few of them go by any rule. The first failure ends the
+sequence, so its length needs no correction; only strata share the error probability. Of the
+certified sequences, the one that rejects most bad documents is used, or none if no bad
+document would go. The order comes from documents that the test does not use: bad ones, and
+unlabelled ones or, where these are few, a fifth of the good ones.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.blocks import BYTE_VALUES, NOT_SPACE, byte_table, mixed, per_text, span_hashes, sums_between, text_blocks, word_spans
+from ferry.llm.ftrl import held_out
 from ferry.llm.storage import written
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -96,9 +99,9 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> int | None:
-    """The grid step from which on documents go, given the good and bad ones at each step."""
+    """The step from which on documents go, given the good and bad ones at each step."""
     n, best, most = int(good.sum()), None, 0
-    for step in range(GRID, 0, -1):
+    for step in range(len(good) - 1, 0, -1):
         gone = int(good[step:].sum())
         if gone > share * n or binomial_tail(gone, n, share) > error:
             break
@@ -107,6 +110,53 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: flo
     return best
 
 
+def cutoff_order(bad: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """Cutoffs as rule and step, given documents per rule and step: first those that take many bad ones for each other one."""
+    bad_gone, others_gone = (x[:, ::-1].cumsum(axis=1)[:, ::-1] for x in (bad, others))
+    gain = bad_gone / (others_gone / max(1, others[0].sum()) + FALSE_REJECTION)
+    return sorted(((r, s) for r, s in np.argwhere(bad_gone).tolist() if s), key=lambda c: (-gain[c], -c[1], c[0]))
+
+
+def order_levels(order: list[tuple[int, int]]) -> np.ndarray:
+    """Per rule and step, how early in the order a cutoff takes it: its length for the first one, 0 for never."""
+    levels = np.zeros((len(RULES), GRID + 1), np.int64)
+    for level, cutoff in enumerate(reversed(order), 1):
+        levels[cutoff] = level
+    return np.maximum.accumulate(levels, axis=1)
+
+
+def _cutoffs(found: DataFrame, labelled: DataFrame, passed: Column) -> list[tuple]:
+    """Per stratum with labels, the certified cutoff of each rule or None."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("rule"), F.col(f"at_{r}").alias("step")) for i, r in enumerate(RULES)]))
+    rows = found.where(passed).select("stratum", F.lit("all").alias("part"), stacked.alias("r"))
+    rows = rows.union(labelled.where(passed).select("stratum", "part", stacked.alias("r")))
+    steps: dict[str, dict[str, np.ndarray]] = {}
+    for s, part, r, n in rows.groupBy("stratum", "part", "r").count().collect():
+        parts = steps.setdefault(s, {p: np.zeros((len(RULES), GRID + 1), np.int64) for p in ("all", "bad", "good", "aside")})
+        parts[part][r.rule, r.step] += n
+    orders, tested = {}, {}
+    for s, x in steps.items():
+        unlabelled = x["all"] - x["bad"] - x["good"] - x["aside"]
+        enough = unlabelled[0].sum() >= x["aside"][0].sum()
+        orders[s] = cutoff_order(x["bad"], unlabelled if enough else x["aside"])
+        tested[s] = ("good", "aside") if enough else ("good",)
+
+    levels = found.sparkSession.createDataFrame([(s, order_levels(o).tolist()) for s, o in orders.items()], "stratum string, levels array<array<int>>")
+    level = F.greatest(*[F.col("levels")[i][F.col(f"at_{r}")] for i, r in enumerate(RULES)])
+    places: dict[str, np.ndarray] = {}
+    judged = labelled.where((F.col("part") != "bad") | passed).join(F.broadcast(levels), "stratum")
+    for s, part, at, n in judged.groupBy("stratum", "part", level.alias("level")).count().collect():
+        counts = places.setdefault(s, np.zeros((2, len(orders[s]) + 1), np.int64))
+        if part == "bad" or part in tested[s]:
+            counts[int(part != "bad"), at] += n
+    out = []
+    for s, (bad, good) in places.items():
+        last = certified_cutoff(good, bad, FALSE_REJECTION, (1 - CONFIDENCE) / len(places))
+        used = orders[s][: len(orders[s]) - last + 1] if last else []
+        out.append((s, *(min((step for rule, step in used if rule == i), default=None) for i in range(len(RULES)))))
+    return out
+
+
 def judge(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", stratum: str = "lang", label: str = "quality") -> DataFrame:
     """One row per document: its key, COUNTS, ``base_failed``, ``kept`` and ``rejected_by``, the rules against it.
 
@@ -120,15 +170,11 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     found = written(found.select(key, "stratum", "x.*").select("*", *steps), "counts")
 
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias("label"))
-    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"at_{r}").alias("step")) for r in RULES]))
-    table: dict[str, dict[str, np.ndarray]] = {}
-    for s, y, r, n in found.join(known, key).select("stratum", "label", stacked.alias("r")).groupBy("stratum", "label", "r").count().collect():
-        table.setdefault(s, {}).setdefault(r.rule, np.zeros((2, GRID + 1), np.int64))[y, r.step] += n
-    error = (1 - CONFIDENCE) / max(1, len(table) * len(RULES))
-    cutoffs = [(s, *(certified_cutoff(t[r][1], t[r][0], FALSE_REJECTION / len(RULES), error) for r in RULES)) for s, t in table.items()]
+    part = F.when(F.col("label") == 0, "bad").when(held_out(F.col(key)), "aside").otherwise("good")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    cutoffs = _cutoffs(found, found.join(known, key).withColumn("part", part), ~failed)
     cutoffs = docs.sparkSession.createDataFrame(cutoffs, "stratum string, " + ", ".join(f"cut_{r} int" for r in RULES))
     against = F.array_compact(F.array(*[F.when(F.col(f"at_{r}") >= F.col(f"cut_{r}"), F.lit(r)) for r in RULES]))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.join(cutoffs, "stratum", "left").select(
         key, *COUNTS, failed.alias("base_failed"), (~failed & (F.size(against) == 0)).alias("kept"), against.alias("rejected_by")
     )

@@ -176,6 +176,21 @@ def test_quality_counts_and_certificate(spark, docs, empty):
     assert quality.judge(empty, labels).count() == 0
 
 
+def test_small_strata_get_certified_cutoffs(spark):
+    """In four languages of 300 good documents each, made-up junk full of symbols goes; two of them have unlabelled documents too."""
+    draw, rows = random.Random(6), []
+    for lang in ("aa", "bb", "cc", "dd"):
+        for i in range(330 if lang < "cc" else 660):
+            junk = i % 11 == 0
+            rows.append((len(rows), words(draw, 30) + " #$% |<>" * (5 * junk), lang, int(not junk) if i < 330 else None))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge(table, table.select("doc_id", "quality")).collect()}
+    for lang in ("aa", "bb", "cc", "dd"):
+        own = [r for r in rows if r[2] == lang]
+        assert not any(kept[r[0]] for r in own if "#" in r[1])
+        assert sum(not kept[r[0]] for r in own if "#" not in r[1]) <= 0.02 * len(own)
+
+
 def test_personal_data():
     text = "Ann a.b@mail.example.com, 10.0.0.256 10.0.0.7, 4111 1111 1111 1111 +1 (052) 555-0934 x@y @z.de"
     found = [(k, text[a:b]) for k, a, b in personal.pattern_spans(text)]
