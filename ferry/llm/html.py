@@ -15,7 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "audio", "video", "iframe", "canvas", "svg", "textarea", "select"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "audio", "video", "iframe", "canvas"}
+#: What a browser does not draw of an svg; of the rest, it shows only the text in these elements.
+UNDRAWN = {"defs", "desc", "metadata", "symbol", "clippath", "mask", "marker", "pattern"}
+DRAWN_TEXT = {"text", "foreignobject"}
+#: Elements that keep their white space.
+VERBATIM = {"pre", "textarea"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "article", "section", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "li", "dt", "dd", "tr", "header", "footer", "nav", "main", "aside", "address", "form", "fieldset", "figcaption", "details", "summary", "caption", "center", "legend", "option"}
 _CELLS = {"td", "th"}
@@ -57,9 +62,12 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "textarea":  # tags in one are text
+            self.open[-1].children.append(self.get_starttag_text() or "")
+            return
         if tag == "html":
             return
-        if tag in BLOCKS:
+        if tag in BLOCKS and tag != "option":
             self._end({"p"}, {"table", "button", *_CELLS})
             if self.open[-1].tag == "head":
                 self.open.pop()
@@ -72,13 +80,20 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.open[-1].tag == tag and any(node.tag == "svg" for node in self.open):  # only there, the slash ends an element
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("html", "body"):
+        if self.open[-1].tag == "textarea" != tag:
+            self.open[-1].children.append(f"</{tag}>")
+        elif tag not in ("html", "body"):
             self._end({tag}, {"table"} if tag not in ("table", "body") else set())
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        node = self.open[-1]
+        if node.tag in VERBATIM and not node.children:  # a line break right after the tag is not part of the text
+            data = data.removeprefix("\r\n" if data.startswith("\r") else "\n")
+        node.children.append(data)
 
 
 class Page:
@@ -123,21 +138,26 @@ def aligned(rows: list[list[str]]) -> str:
 def render(root: Node) -> str:
     """The visible text of a tree of any depth."""
     pages, tables, lists, pre = [Page()], [], [], 0
+    drawing: list[bool] = []  # for each open svg and text in one, whether plain text stays unseen
     steps: list[tuple[Node | str, bool]] = [(root, True)]
     while steps:
         node, enters = steps.pop()
         if isinstance(node, str):
-            if pre and node.strip("\n"):
-                pages[-1].write(node.strip("\n"))
-            elif not pre:
+            if drawing and drawing[-1]:
+                continue
+            if not pre:
                 pages[-1].flow(node)
+            elif node:
+                pages[-1].write(node)
             continue
         tag = node.tag
         if enters:
-            if node.hidden:
+            if node.hidden or (drawing and tag in UNDRAWN):
                 continue
             steps.append((node, False))
             steps += [(child, True) for child in reversed(node.children)]
+        if tag == "svg" or (drawing and tag in DRAWN_TEXT):
+            drawing.append(tag == "svg") if enters else drawing.pop()
         if tag in _CELLS and tables:
             if enters:
                 pages.append(Page())
@@ -148,7 +168,7 @@ def render(root: Node) -> str:
             continue
         if tag == "br" and enters:
             pages[-1].breaks, pages[-1].space = pages[-1].breaks + 1, False
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or (drawing and tag in DRAWN_TEXT):
             pages[-1].separate(2 if tag in SPACED and not (tag in ("ul", "ol") and len(lists) > (0 if enters else 1)) else 1)
         if tag == "table":
             if enters:
@@ -165,7 +185,7 @@ def render(root: Node) -> str:
             pages[-1].write("  " * max(0, len(lists) - 1) + (f"{kind[1]}." if kind[0] == "ol" else "-"))
             pages[-1].space = True
             kind[1] += 1
-        elif tag == "pre":
+        elif tag in VERBATIM:
             pre += 1 if enters else -1
     return pages[0].text()
 

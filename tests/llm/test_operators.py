@@ -209,3 +209,12 @@ def test_page_text():
     html = "<title>t</title><p>a <b>b</b>c<p>d<ul><li>x<li>y</ul><table><tr><td>a<td>bb<tr><td>ccc<td>d</table><div hidden>no</div><script>'</p>'</script>e"
     assert page_text(html) == "a bc\n\nd\n\n- x\n- y\n\na    bb\nccc  d\n\ne"
     assert page_text("") == "" and page_text("<div>" * 3000 + "deep") == "deep"
+
+
+def test_page_text_of_forms_drawings_and_code():
+    assert page_text("<pre>\n<span>a</span>\n<span>  b</span>\n\n<b>c</b></pre>d") == "a\n  b\n\nc\n\nd"
+    assert page_text("<p>Note <textarea>\none\n  two</textarea> end") == "Note one\n  two end"
+    assert page_text("<textarea><b>x</b> &amp; y</textarea>z") == "<b>x</b> & yz"
+    assert page_text("<p>Pick <select><option>red<option>blue</select> now") == "Pick\nred\nblue\nnow"
+    drawing = "<svg><title>t</title><defs><text>no</text></defs><path d='M0'/>no<g><text>Jan</text><text>Feb <tspan>9</tspan></text></g></svg>"
+    assert page_text(f"a{drawing}b") == "a\nJan\nFeb 9\nb"
