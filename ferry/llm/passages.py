@@ -1,13 +1,13 @@
-"""Removal of repeated passages with a logarithmic family of sparse suffix arrays.
+"""Removal of repeated passages with a logarithmic family of sparse suffix indexes.
 
 A string of LENGTH bytes is found through one suffix inside it: the one whose first GRAM
 bytes have the least hash. Equal strings choose the same suffix, so an index needs one
 entry per chosen suffix, about one for every 85 bytes, and no string is missed. An entry
 stands for the run of strings that chose it and holds the hash of the passage they cover.
 
-Entries come in batches. A batch is sorted into a suffix array of its own, scanned against
-the arrays of all levels for suffixes in common, and merged with levels of its size, so
-each entry is rewritten once per doubling of the index. Where entries share a suffix but
+Entries come in batches. A batch is sorted by the hashes of its suffixes, scanned against
+all levels for suffixes in common, and merged with levels of its size, so each entry is
+rewritten once per doubling of the index. Equal suffixes meet by hash; text order is not needed. Where entries share a suffix but
 not the whole passage, they are split into blocks of strings, and what is still open then
 into single strings.
 """
@@ -78,7 +78,7 @@ def _entries(texts: pa.Array) -> pa.Array:
 
 
 class SuffixLevels:
-    """Suffix arrays of doubling size: rows ``suffix``, ``passage`` and their number of places ``n``, in suffix order."""
+    """Indexes of doubling size: rows ``suffix``, ``passage`` and their number of places ``n``, in the order of suffix hashes."""
 
     def __init__(self) -> None:
         self.levels: list[DataFrame | None] = []
