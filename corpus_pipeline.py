@@ -18,6 +18,14 @@ from ferry.llm.storage import shared_folder, small_batches
 SURE = 0.5
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, their id and a hash of their text: ids may be missing, or name several texts.
+
+    Keys are ordered by id, those without one last.
+    """
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified; null texts and texts without a letter go."""
     small_batches(spark)
@@ -26,19 +34,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each SimHash component, once; documents without an id stay."""
+    """The document with the least id of each SimHash component, once; one without an id only stays where none has one."""
     small_batches(spark)
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), radius=4, words=4)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(docs.columns)
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(keyed, radius=4, words=4, key="row_key")
+    firsts = groups.where("row_key = component_id").select("row_key").distinct()
+    return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in benchmark windows."""
     small_batches(spark)
-    found = winnowing.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    bad = found.where(winnowing.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = winnowing.contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="row_key")
+    bad = found.where(winnowing.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row_key").distinct()
+    return keyed.join(bad, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
