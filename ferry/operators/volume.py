@@ -44,10 +44,11 @@ def distinct_keys_approx(changes: DataFrame, log_entries: int = 16) -> DataFrame
     """Estimated distinct keys per dataset, in one pass.
 
     A theta sketch of ``2 ** log_entries`` entries is exact up to about that
-    many keys and off by well under one percent beyond.
+    many keys and off by well under one percent beyond. There are never more keys than changes.
     """
     sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(row_key, {log_entries}))")
-    return changes.groupBy("database_name").agg(F.count("*").alias("changes"), sketch.cast("double").alias("est_keys"))
+    return changes.groupBy("database_name").agg(
+        F.count("*").alias("changes"), F.least(sketch.cast("double"), F.count("*").cast("double")).alias("est_keys"))
 
 
 def heavy_hitter_keys_approx(changes: DataFrame, min_share: float = 0.01, tracked: int = 20000) -> DataFrame:

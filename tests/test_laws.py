@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ferry.operators import states as st
+from ferry.operators import volume
 from ferry.operators.changes import valid_changes
 from ferry.operators.models import delay_examples
 from ferry.plans import changes, models, replication, states, streams
@@ -169,3 +170,9 @@ def test_initialize_makes_second_name_standby(spark, sf):
         want = names[1] if len(names) > 1 else names[0]
         assert [r.server_instance for r in reps if r.is_current_standby] == [want]
         assert all(r.backup_rows == 1 and r.restore_rows == 1 for r in reps)
+
+
+def test_estimated_keys_never_exceed_changes(spark):
+    rows = spark.range(800_000).select((F.col("id") % 8).cast("string").alias("database_name"), F.col("id").cast("string").alias("row_key"))
+    found = volume.distinct_keys_approx(rows).collect()
+    assert len(found) == 8 and all(0.98 * r.changes <= r.est_keys <= r.changes for r in found)
