@@ -68,3 +68,13 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     count = rows.count()
     share = min(1.0, size / max(count, 1))
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else rows
+
+
+def even_sample(rows: DataFrame, key: str, label: str, size: int, least: int) -> DataFrame:
+    """About ``size`` rows in equal parts for all labels, but ``least`` for each at least; a rarer label gives all its rows."""
+    counts = rows.groupBy(label).count().collect()
+    part = max(least, size // max(1, len(counts)))
+    limits = [(r[0], min(1_000_000_000, part * 1_000_000_000 // r[1])) for r in counts]
+    limits = rows.sparkSession.createDataFrame(limits, f"{label} {rows.schema[label].dataType.simpleString()}, below long")
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000_000)) < F.col("below")
+    return rows.join(F.broadcast(limits), label).where(drawn).select(rows.columns)

@@ -2,7 +2,8 @@
 
 Letters, in lower case, give their 1-, 2- and 3-grams; anything else counts as a gap.
 Document frequencies come from all rows that may be learned from, the weights from a
-bounded sample of them, the temperature from a part of the sample kept aside.
+bounded sample of them, the temperature from a part of the sample kept aside. The sample
+has as many rows of each language, so that a rare one is learned however large the table is.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.blocks import sums_between, text_blocks
-from ferry.llm.ftrl import Ftrl, bounded_sample, probabilities, temperature
+from ferry.llm.ftrl import Ftrl, even_sample, probabilities, temperature
 
 FEATURES = 1 << 16
-#: Rows that the weights and the temperature are fitted on.
+#: Rows that the weights and the temperature are fitted on, in equal parts for all languages.
 SAMPLE = 8000
+#: Rows of a language at least, however many languages share the sample; one with fewer rows gives all.
+LEAST_ROWS = 200
 SCALE = 40.0
 UNKNOWN = "und"
 
@@ -117,11 +120,15 @@ class LanguageModel:
 
 
 def train(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", sample: int = SAMPLE, epochs: int = 2) -> LanguageModel:
-    """Learn from the rows with a text and a label; ``key`` only draws the sample."""
+    """Learn from the rows with a text and a label; ``key`` only draws the sample.
+
+    Of each language, ``sample`` divided by the number of languages is drawn, or LEAST_ROWS if that is more.
+    """
     rows = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     frequency, count = document_frequencies(rows.select(text))
     idf = np.log((1 + count) / (1 + frequency)) + 1
-    drawn = bounded_sample(rows, key, sample).select(F.col(text).alias("text"), F.col(label).alias("label")).toPandas()
+    named = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
+    drawn = even_sample(named, "key", "label", sample, LEAST_ROWS).select("text", "label").toPandas()
     languages = sorted(drawn["label"].unique())
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 1)), np.zeros(1))

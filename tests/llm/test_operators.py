@@ -128,6 +128,15 @@ def test_language_on_held_out_rows(spark, docs, empty):
     assert {r.x.lang for r in docs.select(language.train(empty).predict(F.col("text")).alias("x")).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    draw = random.Random(9)
+    forms = {"aa": ["thing", "the", "and", "over"], "bb": ["chose", "le", "et", "près"]}
+    rows = [(i, " ".join(draw.choices(forms[lang], k=12)), lang) for i, lang in enumerate(["aa"] * 12000 + ["bb"] * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = table.where("doc_id >= 11980").select("lang", language.train(table, sample=100).predict(F.col("text")).alias("x")).collect()
+    assert len(found) == 40 and all(r.lang == r.x.lang and r.x.score >= 0.5 for r in found)
+
+
 def test_toxicity_on_held_out_rows(spark, docs, empty):
     draw = random.Random(8)
     rows = [(i, f"{words(draw, 20)} {'vile' if i % 4 == 0 else 'kind'} {words(draw, 20)}", int(i % 4 == 0)) for i in range(400)]
