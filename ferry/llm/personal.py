@@ -104,12 +104,15 @@ def _made_up(draw: random.Random) -> tuple[str, str | None]:
 def labelled_windows(texts: list[str], size: int = 6000, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Windows and tags: passages of the texts with made-up data put in, or with their own spans as they are."""
     draw = random.Random(seed)
-    own = [(t, m.start()) for t in texts for m in _SIGN.finditer(t[:100_000])]
+    own = [np.fromiter((m.start() for m in _SIGN.finditer(t)), np.int64) for t in texts]
+    ends = np.cumsum([0, *map(len, own)])
     plain = [t for t in texts if len(t) > WINDOW] or ["The words of a text stand here. " * 8]
     windows, tags = np.zeros((size, WINDOW), np.int16), np.zeros((size, WINDOW), np.int8)
     for i in range(size):
-        if own and i % 4 == 0:
-            text, at = draw.choice(own)
+        if ends[-1] and i % 4 == 0:
+            pick = draw.randrange(int(ends[-1]))
+            row = int(np.searchsorted(ends, pick, "right")) - 1
+            text, at = texts[row], int(own[row][pick - ends[row]])
             left = max(0, at - 3 * WINDOW)
             text, at = text[left : at + 3 * WINDOW], at - left
             spans = pattern_spans(text)

@@ -214,6 +214,13 @@ def test_personal_data():
     assert personal.mask("a 10.0.0.7 b", [{"kind": "ip", "start": 2, "end": 10}]) == "a <IP> b"
 
 
+def test_tagger_learns_from_all_of_a_long_text():
+    text = "plain words " * 10_000 + "write to zoe.b@mail.example.com"  # a made-up address
+    window = personal.labelled_windows([text], 1)[0][0]
+    tail = personal.character_classes(text[-400:]).astype(np.int16).tobytes()
+    assert window[window > 0].tobytes() in tail and personal.character_classes("@")[0] in window
+
+
 def test_page_text():
     html = "<title>t</title><p>a <b>b</b>c<p>d<ul><li>x<li>y</ul><table><tr><td>a<td>bb<tr><td>ccc<td>d</table><div hidden>no</div><script>'</p>'</script>e"
     assert page_text(html) == "a bc\n\nd\n\n- x\n- y\n\na    bb\nccc  d\n\ne"
