@@ -1,4 +1,4 @@
-"""The corpus operators over the tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""The corpus operators over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
 
 Each function takes the session and the folder that holds ``<table>.parquet``.
 """
@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import html, language, passages, personal, pieces, quality, sharding, simhash, toxicity, winnowing
+from ferry.llm import alignment, html, language, passages, personal, pieces, quality, sharding, simhash, toxicity, warc, whitening, winnowing
 from ferry.llm.ftrl import held_out
 from ferry.llm.storage import read_texts
 
@@ -103,3 +103,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the bytes of 200-byte strings that also start elsewhere."""
     found = passages.remove_repeats(_documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    found = alignment.align_documents(_documents(spark, folder))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, with unit variance."""
+    return whitening.whiten(read_texts(spark, f"{folder}/embeddings.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives, equal ones once, and what the archives' headers say of them."""
+    pages = read_texts(spark, f"{folder}/pages.parquet")
+    records = warc.archive_pages(pages, warc.new_archive(spark))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

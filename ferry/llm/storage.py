@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 #: Bytes of rows that go to Python at a time, which bounds the memory of its workers however long texts are.
@@ -38,3 +39,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_common_first(rows: DataFrame, table: DataFrame, on: str, count: str, common: int = 10_000) -> DataFrame:
+    """Inner join of rows to a table with one row per key and the number of rows that have it.
+
+    Keys with a ``common``-th of all those rows or more, at most ``common`` of them, go to
+    all tasks, so their rows stay in place. The others are joined by key, and none is hot.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    is_common = F.col(count) * F.lit(common).cast("decimal(20)") >= total
+    hot = F.broadcast(table.where(is_common))
+    rare = rows.join(hot, on, "left_anti").join(table.where(~is_common), on)
+    return rows.join(hot, on).unionByName(rare)
