@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,7 +34,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 LONG_BLANK = 50_000
 _BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
 #: Texts that are aligned, and handed back, at once.
-ROWS = 250
+ROWS = 100
 #: At most this many of the commonest id pairs go to all tasks; the others are joined.
 COMMON_PAIRS = 1_000_000
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -58,19 +58,24 @@ class ByteTokenizer:
     """A byte-level tokenizer from its JSON. Its tokens always give the text back byte for byte."""
 
     def __init__(self, source: str):
-        alphabet, added = byte_alphabet(), {t["content"] for t in json.loads(source)["added_tokens"]}
-        self.plain = Tokenizer.from_str(source)
-        self.plain.encode_special_tokens = True
-        ids = {t: i for t, i in self.plain.get_vocab().items() if t not in added}
+        self.source, alphabet, read = source, byte_alphabet(), json.loads(source)
+        added = {t["content"]: t["id"] for t in read["added_tokens"]}
+        ids = {t: i for t, i in read["model"]["vocab"].items() if t not in added}
         ranks = {bytes(alphabet[c] for c in t): i for t, i in ids.items()}
-        merges = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in json.loads(source)["model"]["merges"]]
+        merges = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in read["model"]["merges"]]
         if merges != sorted(merges):
             raise ValueError("the tokenizer's ids are not in the order of its merges")
         self.fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = [b""] * self.plain.get_vocab_size()
+        self.token_bytes = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for token, i in ranks.items():
             self.token_bytes[i] = token
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.source)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) > LONG_BLANK and _BLANK.search(text):  # too long a run for the fast encoder's pattern
             return self.plain.encode(text, add_special_tokens=False).ids
