@@ -14,19 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import artifact_file_name, fold, like_whole
-from ferry.operators import history, restore, retention, rotation, states
+from ferry.operators import chain, history, restore, retention, rotation, states
 from ferry.operators.changes import (
     accepted_records,
     changes_after,
     current_state,
     keep_latest_delivery,
     registered_names,
-    roll_forward,
     snapshot_positions,
     snapshot_rows,
     valid_changes,
@@ -34,14 +34,12 @@ from ferry.operators.changes import (
 from ferry.operators.history import K, folded, replicas
 from ferry.operators.profile import new_dataset_names
 from ferry.plans.history import AS_OF
+from ferry.plans.replicas import ReplicaStore
 from ferry.plans.store import TableStore, new_workspace
 from ferry.schemas import BACKUP_SETS, DEFAULT_FREQUENCY_MINUTES, TABLES
 from ferry.sources import load_tables
 
 KINDS = ("bak", "trn")
-# Rows of the replicas a workspace holds; each replica's newest version counts.
-REPLICA_ROWS = ("row_key bigint, value double, props string, lsn bigint, "
-                "version int, database_name string, server_instance string")
 # Changes of the log segments a workspace holds.
 SEGMENT_ROWS = ("lsn bigint, commit_time timestamp_ntz, ingested_at timestamp_ntz, row_key bigint, op string, "
                 "value double, props string, database_name string, backup_set_id bigint")
@@ -70,6 +68,7 @@ class Workspace:
         self.change_log = change_log if change_log is not None else self.catalog.change_log
         self.path = workspace or new_workspace(spark, job)
         self.store = TableStore(spark, self.path)
+        self.replicas = ReplicaStore(self.store)
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name) if self.store.exists(name) else getattr(self.catalog, name)
@@ -103,23 +102,34 @@ class Workspace:
     def changes(self) -> DataFrame:
         return valid_changes(self.change_log, self.table("datasets"))
 
+    def marks(self) -> DataFrame:
+        """Each dataset's high-water mark: the greatest ``last_lsn`` in the registry."""
+        return self.table("backup_sets").groupBy(fold("database_name").alias("database_name")).agg(F.max("last_lsn").alias("last_lsn"))
+
     def new_changes(self) -> DataFrame:
-        """Valid changes above each dataset's greatest registered ``last_lsn``.
+        """Valid changes above each dataset's high-water mark.
 
         Older records go before de-duplication, whose key holds the lsn, so a
-        cycle shuffles only what has arrived since the last one.
+        cycle shuffles only what has arrived since the last one. What lies
+        below every mark is not even read, where the stored log is in order.
         """
-        marks = self.table("backup_sets").groupBy(fold("database_name").alias("database_name")).agg(F.max("last_lsn").alias("last_lsn"))
-        return keep_latest_delivery(changes_after(accepted_records(self.change_log, self.table("datasets")), marks, "last_lsn"))
+        names, marks = registered_names(self.table("datasets")), self.marks()
+        least = names.join(marks, "database_name", "left").agg(F.min(F.coalesce("last_lsn", F.lit(-(2**63))))).first()[0]
+        log = self.change_log if least is None else self.change_log.where(F.col("lsn") > least)
+        return keep_latest_delivery(changes_after(accepted_records(log, self.table("datasets")), marks, "last_lsn"))
+
+    def segments(self, logs: DataFrame) -> DataFrame:
+        """The changes in the files of these logs (``database_name`` and ``backup_set_id``, other columns are added)."""
+        ids = logs.agg(F.min("backup_set_id"), F.max("backup_set_id")).first()
+        files = self.spark.read.schema(SEGMENT_ROWS).parquet(self.folder("segments"))
+        return files.where(F.col("backup_set_id").between(ids[0] or 0, ids[1] or 0)).join(logs, ["database_name", "backup_set_id"])
 
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def replica_rows(self) -> DataFrame:
         """What every replica written in this workspace holds now."""
-        newest = self.store.read("replica_versions").select(*states.REPLICA, "version")
-        rows = self.spark.read.schema(REPLICA_ROWS).parquet(self.folder("replicas"))
-        return rows.join(newest, [*states.REPLICA, "version"], "left_semi").drop("version")
+        return self.replicas.rows()
 
 
 def _step(job: str, now: datetime) -> str:
@@ -131,14 +141,15 @@ def _step(job: str, now: datetime) -> str:
 def new_log_rows(ch: DataFrame, backup_sets: DataFrame, names: DataFrame, now: datetime) -> DataFrame:
     """One new log-backup registry row per dataset in ``names`` with its segment's lsn range.
 
-    ``ch`` holds the valid changes above each dataset's high-water mark
-    (greatest ``last_lsn`` in the registry). New ids follow the registry's
+    ``ch`` holds the segments' changes. Those marked ``late`` lie below the
+    dataset's high-water mark and are left out of the range. New ids follow the registry's
     greatest id, one per dataset in name order, so they exceed every id.
     """
     top = _top_id(backup_sets)
-    seg = ch.join(names, "database_name", "left_semi")
-    stats = seg.groupBy("database_name").agg(
-        F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"), F.count("*").alias("row_count"))
+    on_time = F.when(~F.col("late"), F.col("lsn")) if "late" in ch.columns else F.col("lsn")
+    late = F.count_if("late") if "late" in ch.columns else F.lit(0)
+    stats = ch.groupBy("database_name").agg(F.min(on_time).alias("first_lsn"), F.max(on_time).alias("last_lsn"),
+                                            F.count("*").alias("row_count"), late.alias("late_count"))
     # The name list is one row per dataset; numbering it needs no partitioning.
     ids = names.withColumn("backup_set_id", F.lit(top) + F.row_number().over(Window.orderBy("database_name")))
     now_c = F.lit(now).cast("timestamp_ntz")
@@ -147,7 +158,7 @@ def new_log_rows(ch: DataFrame, backup_sets: DataFrame, names: DataFrame, now: d
         "database_name", F.col("backup_set_id").cast("bigint"), F.lit("trn").alias("kind"),
         F.concat("database_name", F.lit("_ShipLog")).alias("name"), now_c.alias("backup_start"),
         now_c.alias("backup_finish"), "first_lsn", "last_lsn",
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "late_count")],
     )
 
 
@@ -156,14 +167,9 @@ def _top_id(backup_sets: DataFrame) -> int:
     return int(backup_sets.agg(F.max("backup_set_id")).first()[0] or 0)
 
 
-def _segment_changes(ch: DataFrame, logs: DataFrame) -> DataFrame:
-    r = logs.where(F.col("first_lsn").isNotNull()).select("database_name", "backup_set_id", "first_lsn", "last_lsn")
-    j = ch.join(r, "database_name").where(F.col("lsn").between(F.col("first_lsn"), F.col("last_lsn")))
-    return j.drop("first_lsn", "last_lsn")
-
-
-def _write_segments(ws: Workspace, seg: DataFrame) -> None:
+def _write_segments(ws: Workspace, ch: DataFrame, logs: DataFrame) -> None:
     """Segment files partitioned by dataset and log id; a retry replaces its own partitions only."""
+    seg = ch.join(logs.select("database_name", "backup_set_id"), "database_name").drop("late")
     (seg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("database_name", "backup_set_id").parquet(ws.folder("segments")))
 
@@ -177,8 +183,7 @@ def _mirror(ws: Workspace, logs: DataFrame, sec: DataFrame) -> None:
     folders = folded(sec).select("database_name", F.sha2("common_folder", 256).alias("folder_id")).distinct()
     dest = logs.select("database_name", "backup_set_id",
                        artifact_file_name("database_name", "backup_start", "kind").alias("file_name"))
-    seg = ws.spark.read.schema(SEGMENT_ROWS).parquet(ws.folder("segments"))
-    copies = seg.join(dest.join(folders, "database_name"), ["database_name", "backup_set_id"])
+    copies = ws.segments(dest.join(folders, "database_name"))
     (copies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("folder_id", "database_name", "backup_set_id", "file_name").parquet(ws.folder("mirrors")))
 
@@ -189,30 +194,30 @@ def _registry_rows(logs: DataFrame) -> DataFrame:
 
 # -- restore, promotion ------------------------------------------------------
 
-def _write_replicas(ws: Workspace, rows: DataFrame, positions: DataFrame) -> None:
-    """Writes ``rows`` as the contents of the replicas in ``positions``; all others keep theirs."""
-    version = ws.store.latest_version("replica_versions") + 1
-    (rows.write.mode("overwrite").partitionBy(*states.REPLICA).parquet(f"{ws.folder('replicas')}/version={version}"))
-    new = positions.select(*states.REPLICA, "position", F.lit(version).alias("version"))
-    if version > 1:
-        new = new.unionByName(ws.store.read("replica_versions").join(new, states.REPLICA, "left_anti"))
-    ws.write("replica_versions", new)
-
-
 def _restore_logs(ws: Workspace, plan: DataFrame) -> None:
-    """Writes the new contents of the replicas in ``plan`` (``database_name, server_instance, backup_set_id``).
+    """Brings the replicas in ``plan`` (``database_name, server_instance, backup_set_id``) to their new positions.
 
-    A replica's contents are its dataset's snapshot rolled forward to the
+    A replica that the workspace holds is rolled forward from its own last version by the
+    plan's logs. Any other is built once: its dataset's snapshot and all changes up to the
     greatest ``last_lsn`` of the logs it has restored, the plan's included.
     """
     restored = ws.table("restore_history").select(*K).unionByName(plan.select(*K))
     pos = states.replica_positions(ws.table("secondaries"), restored, ws.table("backup_sets")).join(
         plan.select(*states.REPLICA).distinct(), states.REPLICA, "left_semi")
-    snaps = ws.table("snapshots")
-    base = snapshot_rows(snaps).join(pos.select(*states.REPLICA), "database_name")
-    applied = changes_after(ws.changes(), snapshot_positions(snaps)).join(pos, "database_name").where(
-        F.col("lsn") <= F.col("position")).drop("position")
-    _write_replicas(ws, roll_forward(base, applied, states.REPLICA), pos)
+    held, snaps = ws.replicas.positions(), ws.table("snapshots")
+    new, old = (pos.join(held, states.REPLICA, how) for how in ("left_anti", "left_semi"))
+    if not old.isEmpty():
+        logs = plan.select(*K).join(held, states.REPLICA)
+        stored = logs.join(ws.catalog.backup_sets.select("backup_set_id"), "backup_set_id", "left_semi")
+        if stored.isEmpty():  # every log was cut in this workspace and has its file
+            changes = ws.segments(logs).drop("backup_set_id", "position")
+        else:
+            span = held.withColumnRenamed("position", "_from").join(pos, states.REPLICA)
+            changes = ws.changes().join(span, "database_name").where(
+                (F.col("_from").isNull() | (F.col("lsn") > F.col("_from"))) & (F.col("lsn") <= F.col("position"))).drop("_from", "position")
+        ws.replicas.apply(changes_after(changes, snapshot_positions(snaps)), old)
+    if not new.isEmpty():
+        ws.replicas.seed(snapshot_rows(snaps), new, changes_after(ws.changes(), snapshot_positions(snaps)))
 
 
 def _apply_plan(ws: Workspace, step: str, plan: DataFrame, now: datetime) -> None:
@@ -244,26 +249,31 @@ def cut_log_segments(spark: SparkSession, root: str, now: datetime = AS_OF, kind
     ws = Workspace(spark, root, workspace, "cut")
     names = registered_names(ws.table("datasets"))
     new = ws.new_changes()
+    ws.write("cut_changes", new)
+    new = ws.store.read("cut_changes")
     ws.write("cut_logs", new_log_rows(new, ws.table("backup_sets"), names, now))
     logs = ws.store.read("cut_logs")
-    _write_segments(ws, _segment_changes(new, logs))
+    _write_segments(ws, new, logs)
     ws.write("backup_sets", ws.table("backup_sets").unionByName(_registry_rows(logs)))
     return logs.select("database_name", "backup_set_id", "kind", "name", "backup_start", "first_lsn", "last_lsn",
                        "row_count")
 
 
-def _ship(ws: Workspace, now: datetime, step: str) -> DataFrame:
-    """One shipping cycle over ``ws``, known to reruns as ``step``; returns the per-dataset summary."""
+def _ship(ws: Workspace, now: datetime, step: str, changes: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """One shipping cycle over ``ws``, known to reruns as ``step``; returns the per-dataset summary.
+
+    It ships what ``changes`` gives, by default all valid changes above the high-water marks.
+    """
     sec = ws.table("secondaries")
     names = registered_names(ws.table("datasets")).join(
         replicas(sec).select("database_name").distinct(), "database_name", "left_semi")
     chosen = ws.saved(f"{step}/chosen", lambda: rotation.next_standby(sec).join(
         names, "database_name", "left_semi").select("database_name", "chosen"))
-    new = ws.new_changes()
+    new = ws.saved(f"{step}/changes", lambda: (changes or ws.new_changes)().join(names, "database_name", "left_semi"))
     logs = ws.saved(f"{step}/logs", lambda: new_log_rows(new, ws.table("backup_sets"), names, now))
 
     def cut() -> None:
-        _write_segments(ws, _segment_changes(new, logs))
+        _write_segments(ws, new, logs)
         _mirror(ws, logs, sec)
         file_name = artifact_file_name("database_name", "backup_start", "kind")
         rows = logs.join(replicas(sec).select(*states.REPLICA, "common_folder"), "database_name").select(
@@ -285,12 +295,12 @@ def _ship(ws: Workspace, now: datetime, step: str) -> DataFrame:
     restored = plan.groupBy("database_name").agg(F.count("*").alias("restored_count"))
     return logs.join(chosen, "database_name", "left").join(restored, "database_name", "left").select(
         "database_name", F.col("row_count").alias("change_count"), "first_lsn", "last_lsn", "chosen",
-        F.coalesce("restored_count", F.lit(0)).cast("bigint").alias("restored_count"))
+        F.coalesce("restored_count", F.lit(0)).cast("bigint").alias("restored_count"), "late_count")
 
 
 def ship_log_cycle(spark: SparkSession, root: str, now: datetime = AS_OF, workspace: str | None = None) -> DataFrame:
     """One shipping cycle: cut, mirror and record a log per dataset, restore the next standby."""
-    return _ship(Workspace(spark, root, workspace, "ship"), now, _step("ship", now))
+    return _ship(Workspace(spark, root, workspace, "ship"), now, _step("ship", now)).drop("late_count")
 
 
 def restore_next_standby(spark: SparkSession, root: str, now: datetime = AS_OF,
@@ -334,11 +344,13 @@ def reset_dataset(spark: SparkSession, root: str, datasets: list[str] | None = N
                   workspace: str | None = None) -> DataFrame:
     """Drops the named datasets' history and clears their flags; every other row stays as stored."""
     ws = Workspace(spark, root, workspace, "reset")
-    names = [n.lower() for n in (datasets or DEFAULT_RESET)]
-    _reset(ws, names)
-    bh, rh, sec = ws.table("backup_history"), ws.table("restore_history"), ws.table("secondaries")
-    found = (folded(bh).select("database_name").unionByName(folded(rh).select("database_name"))
-             .unionByName(folded(sec).select("database_name")).distinct())
+    tables = ("backup_history", "restore_history", "secondaries")
+    # Listed before the reset, which may remove all there is of a dataset.
+    found = reduce(DataFrame.union, [folded(ws.table(t)).select("database_name") for t in tables]).distinct()
+    ws.write("datasets_found", found)
+    found = ws.store.read("datasets_found")
+    _reset(ws, sorted({n.lower() for n in (datasets or DEFAULT_RESET)}))
+    bh, rh, sec = (ws.table(t) for t in tables)
     b = folded(bh).groupBy("database_name").agg(F.count("*").alias("backup_rows"))
     r = folded(rh).groupBy("database_name").agg(F.count("*").alias("restore_rows"))
     cur = replicas(sec).groupBy("database_name").agg(F.count_if("is_current_standby").cast("int").alias("current_replicas"))
@@ -403,11 +415,10 @@ def seed_replicas(spark: SparkSession, root: str, workspace: str | None = None)
 
 
 def _seed(ws: Workspace, snaps: DataFrame, reps: DataFrame) -> DataFrame:
-    s = snaps.select(fold("database_name").alias("database_name"), "row_key", "value", "props",
-                     F.col("as_of_lsn").alias("lsn"))
+    s = snapshot_rows(snaps)
     r = reps.select("database_name", "server_instance")
     pos = snapshot_positions(snaps).select("database_name", F.col("as_of_lsn").alias("position"))
-    _write_replicas(ws, s.join(r, "database_name"), r.join(pos, "database_name", "left"))
+    ws.replicas.seed(s, r.join(pos, "database_name", "left"))
     agg = s.groupBy("database_name").agg(F.count("*").alias("rows"), F.sum("value").alias("value_sum"),
                                          F.max("lsn").alias("as_of_lsn"))
     out = r.join(agg, "database_name", "left")
