@@ -43,9 +43,12 @@ class ReplicaStore:
         self.store, self.rows_per_bucket = store, rows_per_bucket
         self.folder = f"{store.root}/replicas"
 
+    def exists(self) -> bool:
+        return self.store.exists("replica_buckets")
+
     def index(self) -> DataFrame:
         """One row per replica and bucket: its version, the replica's number of buckets and log position."""
-        if self.store.exists("replica_buckets"):
+        if self.exists():
             return self.store.read("replica_buckets")
         return self.store.spark.createDataFrame(
             [], "database_name string, server_instance string, bucket int, buckets int, version int, position bigint")
@@ -65,6 +68,13 @@ class ReplicaStore:
         """The rows every replica holds now."""
         return self._images(self.index()).where("live").drop("live", "bucket")
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that replicas hold of the given keys (``REPLICA`` and ``row_key``), from these keys' buckets alone."""
+        index = self.index()
+        keys = keys.join(index.select(*REPLICA, "buckets").distinct(), REPLICA).withColumn("bucket", _bucket()).drop("buckets")
+        held = self._images(index.join(keys.select(*BUCKET).distinct(), BUCKET, "left_semi"))
+        return held.join(keys, [*BUCKET, "row_key"], "left_semi").where("live").drop("live", "bucket")
+
     def _write(self, images: DataFrame, buckets: DataFrame) -> None:
         """Store images as the new contents of their buckets, and then the index with these buckets in place of old ones."""
         version = self.store.latest_version("replica_buckets") + 1

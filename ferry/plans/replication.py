@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import artifact_file_name, fold, like_whole
-from ferry.operators import chain, history, restore, retention, rotation, states
+from ferry.operators import audit, chain, history, restore, retention, rotation, states
 from ferry.operators.changes import (
     accepted_records,
     changes_after,
@@ -188,21 +188,39 @@ def _mirror(ws: Workspace, logs: DataFrame, sec: DataFrame) -> None:
      .partitionBy("folder_id", "database_name", "backup_set_id", "file_name").parquet(ws.folder("mirrors")))
 
 
+def mirror_targets(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Writes each dataset's latest log backup once per distinct shared folder, and lists these destinations.
+
+    A copy of the same name is replaced. Only changes from the oldest of these logs on are read.
+    """
+    ws = Workspace(spark, root, workspace, "mirror")
+    sec, registry = ws.table("secondaries"), ws.table("backup_sets")
+    latest = audit.latest_log_backup(registry)
+    least = latest.agg(F.min("first_lsn")).first()[0]
+    records = accepted_records(ws.change_log.where(F.col("lsn") >= F.lit(least)), ws.table("datasets"))
+    inside = records.join(latest.select("database_name", "first_lsn", "last_lsn"), "database_name").where("lsn between first_lsn and last_lsn")
+    _write_segments(ws, keep_latest_delivery(inside), latest)
+    _mirror(ws, latest, sec)
+    return audit.mirror_targets(registry, sec)
+
+
 def _registry_rows(logs: DataFrame) -> DataFrame:
     return logs.select(*[F.col(f.name).cast(f.dataType) for f in BACKUP_SETS.fields])
 
 
 # -- restore, promotion ------------------------------------------------------
 
-def _restore_logs(ws: Workspace, plan: DataFrame) -> None:
+def _restore_logs(ws: Workspace, plan: DataFrame, positions: DataFrame | None = None) -> None:
     """Brings the replicas in ``plan`` (``database_name, server_instance, backup_set_id``) to their new positions.
 
+    ``positions`` may name these, and replicas without a log in the plan.
+
     A replica that the workspace holds is rolled forward from its own last version by the
     plan's logs. Any other is built once: its dataset's snapshot and all changes up to the
     greatest ``last_lsn`` of the logs it has restored, the plan's included.
     """
     restored = ws.table("restore_history").select(*K).unionByName(plan.select(*K))
-    pos = states.replica_positions(ws.table("secondaries"), restored, ws.table("backup_sets")).join(
+    pos = positions or states.replica_positions(ws.table("secondaries"), restored, ws.table("backup_sets")).join(
         plan.select(*states.REPLICA).distinct(), states.REPLICA, "left_semi")
     held, snaps = ws.replicas.positions(), ws.table("snapshots")
     new, old = (pos.join(held, states.REPLICA, how) for how in ("left_anti", "left_semi"))
@@ -220,6 +238,18 @@ def _restore_logs(ws: Workspace, plan: DataFrame) -> None:
         ws.replicas.seed(snapshot_rows(snaps), new, changes_after(ws.changes(), snapshot_positions(snaps)))
 
 
+def _accepted(ws: Workspace, plan: DataFrame, refuse_broken: bool) -> DataFrame:
+    """The plan without replicas that would skip a log they never got, if these are to be refused.
+
+    The refused ones are noted in table ``refused_plans``; nothing of theirs is applied.
+    """
+    if not refuse_broken:
+        return plan
+    verdicts = chain.replica_chain_check(ws.table("secondaries"), ws.table("backup_sets"), ws.table("backup_history"), ws.table("restore_history"))
+    ws.write("refused_plans", verdicts.where("plan = 'catch_up' and not accepted"))
+    return plan.join(ws.store.read("refused_plans").select(*states.REPLICA), states.REPLICA, "left_anti")
+
+
 def _apply_plan(ws: Workspace, step: str, plan: DataFrame, now: datetime) -> None:
     """Restores the saved plan's logs: replica data, then restore history, then flags."""
     promoted = ws.saved(f"{step}/promoted", lambda: restore.promotions(ws.table("secondaries"), plan))
@@ -259,7 +289,8 @@ def cut_log_segments(spark: SparkSession, root: str, now: datetime = AS_OF, kind
                        "row_count")
 
 
-def _ship(ws: Workspace, now: datetime, step: str, changes: Callable[[], DataFrame] | None = None) -> DataFrame:
+def _ship(ws: Workspace, now: datetime, step: str, changes: Callable[[], DataFrame] | None = None,
+          refuse_broken: bool = False) -> DataFrame:
     """One shipping cycle over ``ws``, known to reruns as ``step``; returns the per-dataset summary.
 
     It ships what ``changes`` gives, by default all valid changes above the high-water marks.
@@ -288,7 +319,7 @@ def _ship(ws: Workspace, now: datetime, step: str, changes: Callable[[], DataFra
         target = chosen.where(F.col("chosen").isNotNull()).select("database_name", F.col("chosen").alias("server_instance"))
         logs_left = history.pending_logs(ws.table("backup_history"), ws.table("restore_history"))
         w = Window.partitionBy(*states.REPLICA).orderBy(F.col("backup_set_id").desc())
-        return logs_left.join(target, states.REPLICA, "left_semi").withColumn("rn", F.row_number().over(w))
+        return _accepted(ws, logs_left.join(target, states.REPLICA, "left_semi").withColumn("rn", F.row_number().over(w)), refuse_broken)
 
     plan = ws.saved(f"{step}/plan", pending)
     _apply_plan(ws, step, plan, now)
@@ -298,32 +329,37 @@ def _ship(ws: Workspace, now: datetime, step: str, changes: Callable[[], DataFra
         F.coalesce("restored_count", F.lit(0)).cast("bigint").alias("restored_count"), "late_count")
 
 
-def ship_log_cycle(spark: SparkSession, root: str, now: datetime = AS_OF, workspace: str | None = None) -> DataFrame:
+def ship_log_cycle(spark: SparkSession, root: str, now: datetime = AS_OF, workspace: str | None = None,
+                   refuse_broken: bool = False) -> DataFrame:
     """One shipping cycle: cut, mirror and record a log per dataset, restore the next standby."""
-    return _ship(Workspace(spark, root, workspace, "ship"), now, _step("ship", now)).drop("late_count")
+    ws = Workspace(spark, root, workspace, "ship")
+    return _ship(ws, now, _step("ship", now), refuse_broken=refuse_broken).drop("late_count")
 
 
 def restore_next_standby(spark: SparkSession, root: str, now: datetime = AS_OF,
-                         workspace: str | None = None) -> DataFrame:
-    """Applies each dataset's pending logs to its next standby and makes it the readable standby."""
+                         workspace: str | None = None, refuse_broken: bool = False) -> DataFrame:
+    """Applies each dataset's pending logs to its next standby and makes it the readable standby.
+
+    With ``refuse_broken``, a replica whose plan lacks a log is left as it is.
+    """
     ws = Workspace(spark, root, workspace, "restore")
     step = _step("restore", now)
-    plan = ws.saved(f"{step}/plan", lambda: restore.restore_next_standby_plan(
-        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")))
+    plan = ws.saved(f"{step}/plan", lambda: _accepted(ws, restore.restore_next_standby_plan(
+        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")), refuse_broken))
     _apply_plan(ws, step, plan, now)
     return plan.select(*restore.PLAN_COLUMNS)
 
 
 def prepare_all_replicas(spark: SparkSession, root: str, now: datetime = AS_OF,
-                         workspace: str | None = None) -> DataFrame:
+                         workspace: str | None = None, refuse_broken: bool = False) -> DataFrame:
     """Applies every replica's pending logs and moves the standby flag to the next replica."""
     ws = Workspace(spark, root, workspace, "prepare")
-    return _prepare_all(ws, now, _step("prepare", now))
+    return _prepare_all(ws, now, _step("prepare", now), refuse_broken)
 
 
-def _prepare_all(ws: Workspace, now: datetime, step: str) -> DataFrame:
-    plan = ws.saved(f"{step}/plan", lambda: restore.prepare_all_plan(
-        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")))
+def _prepare_all(ws: Workspace, now: datetime, step: str, refuse_broken: bool = False) -> DataFrame:
+    plan = ws.saved(f"{step}/plan", lambda: _accepted(ws, restore.prepare_all_plan(
+        ws.table("secondaries"), ws.table("backup_history"), ws.table("restore_history")), refuse_broken))
     _apply_plan(ws, step, plan, now)
     return plan.select(*restore.PLAN_COLUMNS)
 

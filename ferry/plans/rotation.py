@@ -1,10 +1,10 @@
-"""Jobs over replica rotation and mirroring, read-only."""
+"""Jobs over replica rotation, read-only."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.operators import audit, rotation
+from ferry.operators import rotation
 from ferry.sources import load_tables
 
 
@@ -21,9 +21,3 @@ def standby_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def rotation_forecast(spark: SparkSession, root: str, cycles: int = 6) -> DataFrame:
     """The replica each of the next ``cycles`` shipping cycles makes the readable standby."""
     return rotation.rotation_forecast(load_tables(spark, root).secondaries, cycles)
-
-
-def mirror_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct destinations of each dataset's latest log backup."""
-    c = load_tables(spark, root)
-    return audit.mirror_targets(c.backup_sets, c.secondaries)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ferry.functions import fold
 from ferry.operators import history, rotation, states
+from ferry.operators.attribution import change_attribution as attribute_changes
 from ferry.operators.changes import changes_after, current_state, snapshot_positions, valid_changes
 from ferry.plans.history import AS_OF
+from ferry.plans.replication import Workspace
 from ferry.plans.store import TableStore, new_workspace
 from ferry.sources import load_tables
 
@@ -59,6 +61,12 @@ def net_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return states.net_change_summary(states.change_sequence(c.snapshots, ch, c.datasets))
 
 
+def change_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Which service and source moved each dataset's value total, and by how much."""
+    c, ch = _ctx(spark, root)
+    return attribute_changes(states.change_sequence(c.snapshots, ch, c.datasets))
+
+
 def merge_changes_into_table(spark: SparkSession, root: str, batch_from: datetime = MERGE_FROM,
                              workspace: str | None = None) -> DataFrame:
     """Upserts one day's changes into the previous state and reports each key's action.
@@ -89,16 +97,25 @@ def compact_segments(spark: SparkSession, root: str, workspace: str | None = Non
         "database_name", "backup_set_id", "row_key", "lsn", "op", "value", "props")
 
 
-def read_standby(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the current readable standby of each dataset holds at its last restored log."""
-    c, ch = _ctx(spark, root)
-    ns = rotation.next_standby(c.secondaries).where(F.col("current_count") == 1).select(
+def read_standby(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Rows the current readable standby of each dataset holds at its last restored log.
+
+    Standbys that the workspace holds are read as they are stored; only others are replayed.
+    """
+    ws = Workspace(spark, root, workspace, "read-standby")
+    ns = rotation.next_standby(ws.table("secondaries")).where(F.col("current_count") == 1).select(
         "database_name", F.col("current").alias("server_instance"))
-    pos = states.replica_positions(c.secondaries, c.restore_history, c.backup_sets).join(
-        ns, ["database_name", "server_instance"], "left_semi")
-    rows = states.state_at_positions(c.snapshots, ch, pos)
-    return rows.join(pos.select("database_name", "server_instance"), "database_name").select(
-        "database_name", "server_instance", "row_key", "value", "props")
+    pos = states.replica_positions(ws.table("secondaries"), ws.table("restore_history"), ws.table("backup_sets")).join(ns, states.REPLICA, "left_semi")
+    stored = None
+    if ws.replicas.exists():
+        held = ws.replicas.positions()
+        stored = ws.replica_rows().join(pos.select(*states.REPLICA), states.REPLICA, "left_semi")
+        pos = pos.join(held, states.REPLICA, "left_anti")
+        if pos.isEmpty():
+            return stored.select(*states.REPLICA, "row_key", "value", "props")
+    rows = states.state_at_positions(ws.table("snapshots"), ws.changes(), pos).join(pos.select(*states.REPLICA), "database_name")
+    rows = rows if stored is None else rows.unionByName(stored, allowMissingColumns=True)
+    return rows.select(*states.REPLICA, "row_key", "value", "props")
 
 
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:

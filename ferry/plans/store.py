@@ -45,11 +45,16 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 
 
 class TableStore:
-    """Numbered versions of named tables under one root folder."""
+    """Numbered versions of named tables under one root folder.
+
+    A store has one writer at a time, so it reads each table's manifest once and then keeps
+    it up to date itself. To see what another store wrote, make a new one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, dict[int, str]] = {}
 
     def _manifest(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
@@ -59,6 +64,11 @@ class TableStore:
 
     def _committed(self, name: str) -> dict[int, str]:
         """Committed versions of a table with their schemas; none if it was never written."""
+        if name not in self._known:
+            self._known[name] = self._read_manifest(name)
+        return self._known[name]
+
+    def _read_manifest(self, name: str) -> dict[int, str]:
         try:
             rows = self.spark.read.schema("version int, schema string").parquet(self._manifest(name)).collect()
         except AnalysisException as error:
@@ -93,4 +103,5 @@ class TableStore:
         w.parquet(self.path(name, v))
         entry = self.spark.range(1).select(F.lit(v).alias("version"), F.lit(df.schema.json()).alias("schema"))
         entry.coalesce(1).write.mode("append").parquet(self._manifest(name))
+        self._committed(name)[v] = df.schema.json()
         return v
