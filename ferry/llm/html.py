@@ -3,6 +3,10 @@
 A tree builder closes the elements that HTML lets authors leave open. The renderer skips
 what a browser does not show, puts blocks on lines of their own, marks list items and
 aligns the cells of tables.
+
+Pages are made by anyone, so the work and the text stay in proportion to the page: open
+elements are found by their place, and what alignment and indentation may add is limited.
+No limit drops text.
 """
 
 from __future__ import annotations
@@ -23,6 +27,12 @@ DRAWN_TEXT = {"text", "foreignobject"}
 VERBATIM = {"pre", "textarea"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "article", "section", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "li", "dt", "dd", "tr", "header", "footer", "nav", "main", "aside", "address", "form", "fieldset", "figcaption", "details", "summary", "caption", "center", "legend", "option"}
+#: A column is no wider than this; longer cells keep their text, and what follows them is not aligned.
+WIDEST = 60
+#: List items are indented, and tables inside tables aligned, up to these depths.
+DEEPEST_LIST, DEEPEST_TABLE = 20, 8
+#: A row whose cells have many lines is aligned if that at most multiplies its text so often.
+SPREAD = 20
 _CELLS = {"td", "th"}
 _PARTS = {"tbody", "thead", "tfoot"}
 #: Elements that an opening tag ends, and the elements beyond which it does not look for them.
@@ -52,14 +62,21 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # where elements of each tag are open, the root left out
+
+    def _last(self, tags: set[str]) -> int:
+        return max((places[-1] for tag in tags if (places := self.places.get(tag))), default=0)
+
+    def _cut(self, start: int) -> None:
+        for node in self.open[start:]:
+            self.places[node.tag].pop()
+        del self.open[start:]
 
     def _end(self, tags: set[str], limits: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in limits:
-                return
+        """End the innermost open element of these tags, unless it lies beyond one of the limits."""
+        place = self._last(tags)
+        if place and place >= self._last(limits):
+            self._cut(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "textarea":  # tags in one are text
@@ -70,18 +87,19 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCKS and tag != "option":
             self._end({"p"}, {"table", "button", *_CELLS})
             if self.open[-1].tag == "head":
-                self.open.pop()
+                self._cut(len(self.open) - 1)
         if tag in ENDS:
             self._end(*ENDS[tag])
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if self.open[-1].tag == tag and any(node.tag == "svg" for node in self.open):  # only there, the slash ends an element
-            self.open.pop()
+        if self.open[-1].tag == tag and self.places.get("svg"):  # only there, the slash ends an element
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if self.open[-1].tag == "textarea" != tag:
@@ -123,13 +141,23 @@ class Page:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines, each column as wide as its widest line; a cell may have several lines."""
+def aligned(rows: list[list[str]], widest: int = WIDEST) -> str:
+    """Rows of cells as lines, each column as wide as its widest line of up to ``widest``; a cell may have several lines.
+
+    Where alignment would blow a row up, its cells follow each other.
+    """
     split = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [max((len(line) for row in split if c < len(row) for line in row[c]), default=0) for c in range(max(map(len, split), default=0))]
+    widths = [0] * max(map(len, split), default=0)
+    for row in split:
+        for c, cell in enumerate(row):
+            widths[c] = max(widths[c], max((len(line) for line in cell if len(line) <= widest), default=0))
     lines = []
     for row in split:
-        for i in range(max(map(len, row), default=0)):
+        tall = max(map(len, row), default=0)
+        if tall > 1 and tall * len(row) > SPREAD * (len(row) + sum(map(len, row))):
+            lines += [line for cell in row for line in cell]
+            continue
+        for i in range(tall):
             cells = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
             lines.append("  ".join(cells).rstrip())
     return "\n".join(lines)
@@ -158,6 +186,9 @@ def render(root: Node) -> str:
             steps += [(child, True) for child in reversed(node.children)]
         if tag == "svg" or (drawing and tag in DRAWN_TEXT):
             drawing.append(tag == "svg") if enters else drawing.pop()
+        if tag in _CELLS and tables and tables[-1] is None:
+            pages[-1].separate(1)
+            continue
         if tag in _CELLS and tables:
             if enters:
                 pages.append(Page())
@@ -172,17 +203,17 @@ def render(root: Node) -> str:
             pages[-1].separate(2 if tag in SPACED and not (tag in ("ul", "ol") and len(lists) > (0 if enters else 1)) else 1)
         if tag == "table":
             if enters:
-                tables.append([])
-            elif rows := [row for row in tables.pop() if any(row)]:
+                tables.append([] if len(tables) < DEEPEST_TABLE else None)
+            elif rows := [row for row in tables.pop() or [] if any(row)]:
                 pages[-1].write(aligned(rows))
                 pages[-1].separate(2)
-        elif tag == "tr" and enters and tables:
+        elif tag == "tr" and enters and tables and tables[-1] is not None:
             tables[-1].append([])
         elif tag in ("ul", "ol"):
             lists.append([tag, node.start]) if enters else lists.pop()
         elif tag == "li" and enters:
             kind = lists[-1] if lists else ["ul", 1]
-            pages[-1].write("  " * max(0, len(lists) - 1) + (f"{kind[1]}." if kind[0] == "ol" else "-"))
+            pages[-1].write("  " * min(max(0, len(lists) - 1), DEEPEST_LIST) + (f"{kind[1]}." if kind[0] == "ol" else "-"))
             pages[-1].space = True
             kind[1] += 1
         elif tag in VERBATIM:
@@ -190,9 +221,18 @@ def render(root: Node) -> str:
     return pages[0].text()
 
 
+def closed(html: str) -> str:
+    """The page with comments and tags that never end turned into text, as the parser would look for each one's end."""
+    for start, end in (("<!--", "-->"), ("<", ">")):
+        last = html.rfind(end) + 1
+        if html.find(start, last) >= 0:
+            html = html[:last] + html[last:].replace(start, "&lt;" + start[1:])
+    return html
+
+
 def page_text(html: str) -> str:
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(closed(html))
     builder.close()
     return render(builder.root)
 
