@@ -75,6 +75,22 @@ class Tagger:
         x = self.p["embed"][windows.T]
         return np.concatenate([self._run(x, "f")[0], self._run(x[::-1], "b")[0][::-1]], axis=2) @ self.p["out"] + self.p["bias"]
 
+    def _sums(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-sums over all tag sequences up to each tag, after it, and over whole windows."""
+        alpha, beta = scores.copy(), np.zeros_like(scores)
+        for t in range(1, len(scores)):
+            alpha[t] += _total(alpha[t - 1][:, :, None] + self.p["next"], 1)
+        for t in reversed(range(len(scores) - 1)):
+            beta[t] = _total(self.p["next"] + (scores[t + 1] + beta[t + 1])[:, None, :], 2)
+        return alpha, beta, _total(alpha[-1], 1)
+
+    def probabilities(self, windows: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        """How likely each of the tags is, over all tag sequences of its window (window, time)."""
+        scores = self.emissions(windows).astype(np.float64)
+        alpha, beta, total = self._sums(scores)
+        near = np.exp(alpha + beta - total[:, None])
+        return np.take_along_axis(near, tags.T[:, :, None].astype(np.int64), 2)[:, :, 0].T
+
     def gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the tags, and its gradient by parameter."""
         p, grads, (count, length) = self.p, {}, windows.shape
@@ -83,12 +99,7 @@ class Tagger:
         behind, bs = self._run(x[::-1], "b")
         both = np.concatenate([ahead, behind[::-1]], axis=2)
         scores, gold = (both @ p["out"] + p["bias"]).astype(np.float64), tags.T
-        alpha, beta = scores.copy(), np.zeros_like(scores)
-        for t in range(1, length):
-            alpha[t] += _total(alpha[t - 1][:, :, None] + p["next"], 1)
-        for t in reversed(range(length - 1)):
-            beta[t] = _total(p["next"] + (scores[t + 1] + beta[t + 1])[:, None, :], 2)
-        total = _total(alpha[-1], 1)
+        alpha, beta, total = self._sums(scores)
         near = np.exp(alpha + beta - total[:, None])
         pairs = np.exp(alpha[:-1, :, :, None] + p["next"] + (scores[1:] + beta[1:])[:, :, None, :] - total[:, None, None]).sum(axis=(0, 1))
         at = np.arange(length)[:, None], np.arange(count)[None], gold
