@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,16 @@ def save_map(spark: SparkSession, folder: str, version: int, shards: dict[int, i
     rows.write.mode("error").parquet(f"{folder}/version={version}")
 
 
+def newest_version(spark: SparkSession, folder: str) -> int | None:
+    """The latest stored version of a map; None where there is none yet."""
+    try:
+        return spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
     return {r.virtual_slot: r.shard for r in spark.read.parquet(f"{folder}/version={version}").collect()}
 
@@ -60,8 +71,10 @@ def load_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
 def shard_records(docs: DataFrame, n_shards: int, map_folder: str, slots: int = SLOTS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Place every row in one of the shards so that their bytes are near equal.
 
-    Version 0 of the map deals the slots out in turn; version 1 is its rebalanced form by
-    the bytes of ``docs``. A row's size is its text's UTF-8 bytes plus 1 (null: 1). Returns
+    The newest map in the folder is rebalanced by the bytes of ``docs`` and stored as the
+    next version: when the table has grown or there are more shards, few slots move, and
+    all other rows stay in their shards. A new folder begins with version 0, which deals
+    the slots out in turn. A row's size is its text's UTF-8 bytes plus 1 (null: 1). Returns
     the key, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position`` (from 0 without
     gaps in each shard) and ``map_version``. A single row cannot be split, so a text longer
     than a shard's share leaves its shard heavier.
@@ -75,9 +88,15 @@ def shard_records(docs: DataFrame, n_shards: int, map_folder: str, slots: int =
         "records",
     )
     filled = {r[0]: (r[1], r[2]) for r in records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()}
-    save_map(spark, map_folder, 0, {s: s % n_shards for s in range(slots)})
-    shards = rebalance(load_map(spark, map_folder, 0), {s: n for s, (n, _) in filled.items()}, n_shards)
-    save_map(spark, map_folder, 1, shards)
+    version = newest_version(spark, map_folder)
+    if version is None:
+        version = 0
+        save_map(spark, map_folder, version, {s: s % n_shards for s in range(slots)})
+    shards = load_map(spark, map_folder, version)
+    if len(shards) != slots or max(shards.values()) >= n_shards:
+        raise ValueError("a stored map keeps its number of slots, and shards are only added")
+    shards = rebalance(shards, {s: n for s, (n, _) in filled.items()}, n_shards)
+    save_map(spark, map_folder, version + 1, shards)
     before, rows = [0] * n_shards, []
     for slot, shard in sorted(shards.items()):
         rows.append((slot, shard, before[shard]))
@@ -87,7 +106,7 @@ def shard_records(docs: DataFrame, n_shards: int, map_folder: str, slots: int =
     return (
         records.withColumn("row", within)
         .join(places, "virtual_slot")
-        .select(key, "size", "text_crc32", "virtual_slot", "shard", (F.col("before") + F.col("row") - 1).alias("position"), F.lit(1).alias("map_version"))
+        .select(key, "size", "text_crc32", "virtual_slot", "shard", (F.col("before") + F.col("row") - 1).alias("position"), F.lit(version + 1).alias("map_version"))
     )
 
 
