@@ -132,7 +132,8 @@ def train(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "
     languages = sorted(drawn["label"].unique())
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 1)), np.zeros(1))
-    drawn = drawn.sample(frac=1, random_state=7)
+    # Sorted first, so that the order does not depend on how the table is partitioned.
+    drawn = drawn.sort_values(["text", "label"]).sample(frac=1, random_state=7)
     labels = np.searchsorted(languages, drawn["label"].to_numpy(object)).astype(int)
     model, aside = Ftrl(FEATURES, len(languages), rate=0.5, l1=0.02, l2=0.02), len(drawn) // 5
     examples = []

@@ -1,35 +1,33 @@
-"""A bit filter of fixed size for 64-bit hashes: it lets all members pass, and few others while it is sparse."""
+"""A bit filter for 64-bit hashes: it lets all members pass, and few others."""
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has 2 ** BITS bits, however many members there are; a full one filters nothing and drops nothing.
-BITS = 22
+#: A filter has 8 bits or more for each member, from 2 ** LEAST_BITS to 2 ** MOST_BITS bits (32 MB).
+#: With over 33 million members more of the others pass; no member is ever held back.
+LEAST_BITS, MOST_BITS = 22, 28
 
 
 def build(members: DataFrame, column: str) -> bytes:
-    """The filter of a column of longs; at most 2 ** BITS / 32 small rows come to the driver."""
-    at = f"shiftrightunsigned({column}, {64 - BITS})"
-    words = members.groupBy(F.expr(f"int({at} >> 5)").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int({at} & 31))")).alias("bits"))
-    table = np.zeros((1 << BITS) // 32, np.uint32)
-    for word, bits in words.collect():
-        table[word] = bits
-    return np.packbits(np.unpackbits(table.view(np.uint8), bitorder="little")).tobytes()
-
-
-@lru_cache(maxsize=4)
-def _flags(packed: bytes) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
+    """The filter of a column of longs; it comes to the driver in at most 2 ** MOST_BITS / 32768 rows of 4 KB."""
+    bits = min(MOST_BITS, max(LEAST_BITS, (8 * members.count() - 1).bit_length()))
+    at = members.where(F.col(column).isNotNull()).select(F.expr(f"shiftrightunsigned({column}, {64 - bits})").alias("at"))
+    maps = at.groupBy(F.expr("int(at >> 15)").alias("part")).agg(F.bitmap_construct_agg(F.expr("at & 32767")).alias("bits"))
+    table = bytearray(1 << (bits - 3))
+    for part, found in maps.collect():
+        table[part << 12 : (part + 1) << 12] = found
+    return bytes(table)
 
 
 def passes(packed: bytes, hashes: np.ndarray) -> np.ndarray:
-    return _flags(packed)[(hashes.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)]
+    table = np.frombuffer(packed, np.uint8)
+    bits = (8 * len(packed)).bit_length() - 1
+    at = (hashes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+    return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
 def may_hold(packed: bytes, column: Column) -> Column:

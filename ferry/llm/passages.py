@@ -7,9 +7,10 @@ stands for the run of strings that chose it and holds the hash of the passage th
 
 Entries come in batches. A batch is sorted by the hashes of its suffixes, scanned against
 all levels for suffixes in common, and merged with levels of its size, so each entry is
-rewritten once per doubling of the index. Equal suffixes meet by hash; text order is not needed. Where entries share a suffix but
-not the whole passage, they are split into blocks of strings, and what is still open then
-into single strings.
+rewritten once per doubling of the index. Equal suffixes meet by hash; text order is not
+needed. There are at most BATCHES batches, so the work stays in proportion to the corpus.
+Where entries share a suffix but not the whole passage, they are split into blocks of
+strings, and what is still open then into single strings.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 
 from ferry.llm import membership
 from ferry.llm.blocks import BYTE_VALUES, mixed, span_hashes, text_blocks
-from ferry.llm.storage import written
+from ferry.llm.storage import join_common_first, written
 
 LENGTH = 200
 GRAM = 32
-#: Bytes of text whose suffixes are sorted at once.
+#: Bytes of text whose suffixes are sorted at once, while that makes no more than BATCHES batches.
 BATCH_BYTES = 4 << 30
+BATCHES = 16
 #: Strings per block where entries are split.
 SPLITS = (16, 1)
 _RUN = "start:int,strings:int,at:int,suffix:long,passage:long"
@@ -90,11 +92,18 @@ class SuffixLevels:
         return written(sums.sortWithinPartitions("suffix", "passage"), "suffixes")
 
     def add(self, entries: DataFrame) -> None:
-        """Index a batch of ``suffix`` and ``passage``, and note the suffixes that it has twice or shares with a level."""
+        """Index a batch of ``suffix`` and ``passage``, and note the suffixes that it has twice or shares with a level.
+
+        Suffixes are compared once each, so one that is everywhere costs no more than others.
+        """
         run = self._sorted(entries.select("suffix", "passage", F.lit(1).cast("long").alias("n")))
-        self.shared.append(written(run.groupBy("suffix").agg(F.sum("n").alias("n")).where("n > 1").select("suffix"), "shared"))
-        for level in filter(None, self.levels):
-            self.shared.append(written(run.join(level, "suffix", "left_semi").select("suffix").distinct(), "shared"))
+        own = run.groupBy("suffix").agg(F.sum("n").alias("n"), F.count("*").alias("passages"))
+        levels = [level.select("suffix") for level in self.levels if level is not None]
+        twice = F.col("n") > 1
+        if levels:
+            own = own.join(reduce(DataFrame.union, levels).distinct().withColumn("known", F.lit(True)), "suffix", "left")
+            twice |= F.col("known").isNotNull()
+        self.shared.append(written(own.where(twice).select("suffix", "passages"), "shared"))
         size = 0
         while size < len(self.levels) and self.levels[size] is not None:
             run, self.levels[size] = self._sorted(run.union(self.levels[size])), None
@@ -104,15 +113,17 @@ class SuffixLevels:
 
     def repeats(self) -> DataFrame:
         """All passages with a shared suffix: ``suffix``, ``passage`` and their number of places ``n``."""
-        rows = reduce(DataFrame.union, filter(None, self.levels))
-        rows = rows.join(reduce(DataFrame.union, self.shared).distinct(), "suffix", "left_semi")
+        rows = reduce(DataFrame.union, [level for level in self.levels if level is not None])
+        shared = written(reduce(DataFrame.union, self.shared).groupBy("suffix").agg(F.sum("passages").alias("passages")), "shared")
+        rows = join_common_first(rows, shared, "suffix", "passages")
         return written(rows.groupBy("suffix", "passage").agg(F.sum("n").alias("n")), "repeats")
 
 
 def _open(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """One place of each passage that may share some strings with others of its suffix, but not all."""
     kinds = counts.groupBy("suffix").agg(F.count("*").alias("several"), F.min("n").alias("least")).where("several > 1 and least = 1")
-    firsts = rows.join(kinds, "suffix", "left_semi").groupBy("suffix", "passage").agg(F.min(F.struct(*_PLACE, "n")).alias("x"))
+    kinds = written(kinds.drop("least"), "kinds")
+    firsts = join_common_first(rows, kinds, "suffix", "several").groupBy("suffix", "passage").agg(F.min(F.struct(*_PLACE, "n")).alias("x"))
     return firsts.select("suffix", "x.*")
 
 
@@ -178,16 +189,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     document or another; overlapping places count. ``kept`` holds the remaining bytes, which
     may not be valid UTF-8, or is null where nothing was removed. A null text is empty.
     Texts are told apart by key and hash, so null and repeated keys do no harm: rows that
-    are equal in both get the same result, as each of them repeats the other.
+    are equal in both get the same result, as each of them repeats the other. A text is
+    worked on whole, which takes some 50 bytes of memory for each of its own.
     """
     texts = docs.select(F.col(key), F.col(text).alias("text"), F.coalesce(F.hash(key), F.lit(0)).alias("a"), F.xxhash64(text, key).alias("b"))
     seen = texts.select(key, "a", "b", F.arrow_udf(_entries, _PASSAGES)("text").alias("x"))
-    seen = written(seen.select(key, "a", "b", "x.*"), "passages")
-    batches = max(1, -(-(seen.agg(F.sum("n_bytes")).first()[0] or 0) // batch_bytes))
-    entries = seen.select("a", "b", F.inline("entries"))
+    # Each task's rows belong to one part, so that a batch skips the files of all others.
+    part = F.pmod(F.spark_partition_id(), F.lit(BATCHES))
+    seen = written(seen.select(key, "a", "b", "x.*", part.alias("part")), "passages")
+    batches = min(BATCHES, max(1, -(-(seen.agg(F.sum("n_bytes")).first()[0] or 0) // batch_bytes)))
     index = SuffixLevels()
     for i in range(batches):
-        index.add(entries.where(F.pmod(F.xxhash64("a", "b"), F.lit(batches)) == i))
+        index.add(seen.where(F.col("part").isin(list(range(i, BATCHES, batches)))).select(F.inline("entries")))
+    entries = seen.select("a", "b", F.inline("entries"))
     repeats = index.repeats()
     places = written(entries.join(repeats, ["suffix", "passage"]), "places")
     runs, left = places.where("n > 1"), _open(places, repeats)
@@ -204,7 +218,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     result = _with_texts(texts, runs).select("a", "b", F.arrow_udf(_cut, "struct<n_removed:long,n_spans:long,kept:binary>")("text", "runs").alias("x"))
     result = result.select("a", "b", "x.*", F.sha2("x.kept", 256).alias("kept_sha256")).dropDuplicates(["a", "b"])
     none = F.lit(0).cast("long")
-    return seen.drop("entries").join(result, ["a", "b"], "left").select(
+    return seen.drop("entries", "part").join(result, ["a", "b"], "left").select(
         key, "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept",
     )

@@ -78,6 +78,8 @@ def train(rows: DataFrame, text: str = "text", label: str = "toxic", key: str =
     """Learn from rows with a label of 0 or 1; a null text counts as empty, ``key`` only draws the sample."""
     rows = bounded_sample(rows.where(F.col(label).isin(0, 1)), key, sample)
     drawn = rows.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).toArrow()
+    # Sorted first, so that the order of learning does not depend on how the table is partitioned.
+    drawn = drawn.sort_by([("text", "ascending"), ("label", "ascending")])
     labels, order = drawn["label"].to_numpy(), np.random.default_rng(7).permutation(len(drawn))
     model, examples = Ftrl(1 << BITS, 1, rate=0.5, l1=12.0, l2=1.0), []
     for data, bounds in text_blocks(drawn["text"].combine_chunks()):

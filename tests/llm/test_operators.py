@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from ferry.llm import language, passages, personal, pieces, quality, sharding, simhash, toxicity, winnowing
+from ferry.llm import language, membership, passages, personal, pieces, quality, sharding, simhash, toxicity, winnowing
 from ferry.llm.components import components
 from ferry.llm.html import page_text
 from ferry.llm.tagger import Tagger
@@ -54,12 +54,29 @@ def test_repeated_passages_equal_brute_force(docs, empty):
                 gone[i : i + 200] = True
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         wanted.append((str(key), len(b), int(gone.sum()), spans, hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()))
-    for batch in (1 << 30, 9000):
-        found = passages.remove_repeats(docs, batch_bytes=batch).collect()
+    for table, batch in ((docs, 1 << 30), (docs, 9000), (docs.repartition(20), 1)):
+        found = passages.remove_repeats(table, batch_bytes=batch).collect()
         assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == sorted(wanted)
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_filter_holds_all_members_and_grows_with_them(spark):
+    hashes = spark.range(900_000).select(F.xxhash64("id").alias("h"))
+    for members, size in ((hashes.limit(0), 1 << 19), (hashes.limit(1000), 1 << 19), (hashes, 1 << 20)):
+        packed = membership.build(members, "h")
+        assert len(packed) == size and members.where(~membership.may_hold(packed, F.col("h"))).count() == 0
+        others = spark.range(20_000).select(F.xxhash64(F.lit("other"), "id").alias("h"))
+        assert others.where(membership.may_hold(packed, F.col("h"))).count() < 3000
+
+
+def test_models_do_not_depend_on_partitions(spark, docs):
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("toxic", F.col("doc_id") % 2)
+    one, many = rows.coalesce(1).sortWithinPartitions("doc_id"), rows.repartition(7)
+    assert np.array_equal(*(language.train(r).weights for r in (one, many)))
+    a, b = (toxicity.train(r) for r in (one, many))
+    assert a.bias == b.bias and np.array_equal(a.at, b.at) and np.array_equal(a.weights, b.weights)
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     found = simhash.near_duplicates(docs).collect()
     prints = {r.fp for r in found}
