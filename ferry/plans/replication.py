@@ -68,6 +68,9 @@ class Workspace:
         self.change_log = change_log if change_log is not None else self.catalog.change_log
         self.path = workspace or new_workspace(spark, job)
         self.store = TableStore(spark, self.path)
+        # Changes that a job made itself count like those of the source.
+        if workspace and self.store.exists("added_changes"):
+            self.change_log = self.change_log.unionByName(self.store.read("added_changes"))
         self.replicas = ReplicaStore(self.store)
 
     def table(self, name: str) -> DataFrame:

@@ -131,3 +131,57 @@ def test_late_changes_ship_with_the_next_cycle(spark, small, tmp_path):
     held = ReplicaStore(TableStore(spark, ws)).rows().join(served, states.REPLICA, "left_semi")
     wanted = current_state(c.snapshots, valid_changes(c.change_log, c.datasets), c.datasets).join(served, "database_name")
     assert served.count() > 0 and _rows(held.select(*ROW)) == _rows(wanted.select(*ROW))
+
+
+def test_reseeded_replicas_miss_nothing_and_others_stay(spark, small, monkeypatch):
+    path = new_workspace(spark, "reseed")
+    want = _rows(recovery.reseed_broken_replicas(spark, small))
+    # The first attempt stops after the contents are written, before the history is.
+    with monkeypatch.context() as patch:
+        patch.setattr(replication.Workspace, "append", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            recovery.reseed_broken_replicas(spark, small, workspace=path)
+    first = recovery.reseed_broken_replicas(spark, small, workspace=path)
+    assert want and _rows(first) == want
+    served = {(r.database_name, r.server_instance): r for r in first.collect()}
+    ws = replication.Workspace(spark, small, path, "test")
+    assert {tuple(r)[:2] for r in ws.replicas.positions().collect()} == set(served)
+    left = replication.history.pending_logs(ws.table("backup_history"), ws.table("restore_history"))
+    assert not {(r.database_name, r.server_instance) for r in left.collect()} & set(served)
+    assert recovery.reseed_broken_replicas(spark, small, workspace=path).count() == 0
+    pos = states.replica_positions(ws.table("secondaries"), ws.table("restore_history"), ws.table("backup_sets"))
+    for r in states.replica_states(pos, ws.table("snapshots"), ws.changes()).collect():
+        mine = served.get((r.database_name, r.server_instance))
+        assert mine is None or (mine.as_of_lsn, mine.live_rows) == (r.position, r.live_rows)
+
+
+def test_undone_writes_ship_with_the_next_cycle(spark, small):
+    path, c = new_workspace(spark, "undo"), load_tables(spark, small)
+    found = recovery.undo_service_writes(spark, small, workspace=path)
+    assert found.count() > 0 and recovery.undo_service_writes(spark, small, workspace=path).count() == 0
+    changes = valid_changes(c.change_log, c.datasets)
+    bad = (F.col("commit_time") >= recovery.FAULTY_SINCE) & (F.get_json_object("props", "$.by") == recovery.FAULTY_SERVICE)
+    wanted = current_state(c.snapshots, changes.where(~F.coalesce(bad, F.lit(False))), c.datasets)
+    ws = replication.Workspace(spark, small, path, "test")
+    state = current_state(c.snapshots, ws.changes(), c.datasets)
+    cols = ["database_name", "row_key", "value", "props"]
+    assert _rows(state.select(*cols)) == _rows(wanted.select(*cols))
+    added = ws.store.read("added_changes").groupBy("database_name").agg(F.max("lsn").alias("lsn"), F.min("lsn").alias("least"), F.count("*").alias("n"))
+    ends = {r.database_name: r.last_lsn for r in replication.ship_log_cycle(spark, small, workspace=path).collect()}
+    for r in added.collect():
+        assert r.lsn - r.least + 1 == r.n and ends.get(r.database_name, r.lsn) == r.lsn
+
+
+def test_overdue_restores_alert_once(spark, small, tmp_path):
+    """Both histories in two parts, with a stop between; restores of the first backups arrive late."""
+    c, out = load_tables(spark, small), str(tmp_path / "out")
+    args = {"backups": str(tmp_path / "b" / "*"), "restores": str(tmp_path / "r" / "*"), "out": out, "checkpoint": str(tmp_path / "at")}
+    for part in (0, 1):
+        c.backup_history.where(F.col("backup_set_id") % 2 == part).write.parquet(str(tmp_path / "b" / f"p{part}"))
+        c.restore_history.where(F.col("backup_set_id") % 3 % 2 == part).write.parquet(str(tmp_path / "r" / f"p{part}"))
+        found = streams.stream_overdue_restores(spark, small, **args)
+    want = _rows(found)
+    assert want and want == _rows(streams.stream_overdue_restores(spark, small, **args)) == _rows(streams.stream_overdue_restores(spark, small))
+    alerts = spark.read.parquet(f"{out}/alerts").select("database_name", "server_instance", "backup_set_id")
+    keys = found.select(*alerts.columns)
+    assert alerts.count() == alerts.distinct().count() and keys.join(alerts, alerts.columns, "left_anti").count() == 0
