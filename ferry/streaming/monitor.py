@@ -1,12 +1,9 @@
 """Shipping history followed as a stream: restores per replica, and logs restored later than their turn.
 
-Rows are folded to lower case and de-duplicated on their key across all
-micro-batches (the seen keys live in the checkpoint), then aggregated per
-replica. The complete per-replica result, one row per replica, is written
-per micro-batch under its batch id; readers take the newest batch.
-
-For overdue logs, each micro-batch writes what it says of every log; these notes add up in
-any order, so the stream itself keeps no state.
+Each micro-batch writes what it says of every log, under its batch id. These notes add up in
+any order and copies count once, so the stream itself keeps no state, and a batch costs what
+it brings. Once all that has arrived is read, the complete per-replica result, one row per
+replica, is written under the newest batch id; readers take the newest.
 """
 
 from __future__ import annotations
@@ -20,23 +17,31 @@ from ferry.schemas import BACKUP_HISTORY, CYCLE_MINUTES, RESTORE_HISTORY
 from ferry.streaming.feed import watch_path
 
 
-def run_monitor(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    s = spark.readStream.schema(RESTORE_HISTORY).option("maxFilesPerTrigger", files_per_batch).parquet(
-        watch_path(source))
-    d = folded(s).dropDuplicates(K)
-    agg = d.groupBy("database_name", "server_instance").agg(
+def _restores_per_replica(notes: DataFrame) -> DataFrame:
+    """Distinct logs that each replica restored; copies of a row count once, whichever batch they came with."""
+    logs = notes.groupBy(*K).agg(F.max("restore_time").alias("restore_time"), F.max(F.col("restore_time").isNull()).alias("_unknown"))
+    return logs.groupBy("database_name", "server_instance").agg(
         F.count("*").alias("restores"),
         F.max("backup_set_id").alias("last_backup_set_id"),
         F.max("restore_time").alias("last_restore_time"),
-        F.count_if(F.col("restore_time").isNull()).alias("unknown_times"),
+        F.count_if("_unknown").alias("unknown_times"),
     )
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/replicas/batch={batch_id:09d}")
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(emit)
+def run_monitor(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Notes the restores in all files that earlier runs have not read, then brings the per-replica result up to date."""
+    s = spark.readStream.schema(RESTORE_HISTORY).option("maxFilesPerTrigger", files_per_batch).parquet(
+        watch_path(source))
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/restores/batch={batch_id:09d}")
+
+    q = (folded(s).select(*K, "restore_time").writeStream.foreachBatch(note)
          .option("checkpointLocation", f"{checkpoint}/monitor").trigger(availableNow=True).start())
     q.awaitTermination()
+    notes = spark.read.parquet(f"{out}/restores")
+    last = notes.agg(F.max("batch")).first()[0] or 0
+    _restores_per_replica(notes).write.mode("overwrite").parquet(f"{out}/replicas/batch={last:09d}")
 
 
 def monitored(spark: SparkSession, out: str) -> DataFrame:
