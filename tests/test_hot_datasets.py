@@ -3,6 +3,7 @@
 import pytest
 
 from ferry.operators.changes import changes_after
+from ferry.operators.segments import assign_to_segments
 
 
 @pytest.fixture
@@ -23,3 +24,11 @@ def test_changes_after_positions_stay_where_they_are(spark, large_estimates):
     got = changes_after(changes, spark.createDataFrame([("a", 2)], "database_name string, as_of_lsn long"))
     assert "SortMergeJoin" not in _plan(got)
     assert {tuple(r) for r in got.collect()} == {("a", 3), ("b", 1)}
+
+
+def test_changes_find_their_segments_where_they_are(spark, large_estimates):
+    changes = spark.createDataFrame([("a", 1), ("a", 9), ("b", 1)], "database_name string, lsn long")
+    segments = spark.createDataFrame([("a", 7, 0, 5)], "database_name string, backup_set_id long, first_lsn long, last_lsn long")
+    got = assign_to_segments(changes, segments)
+    assert "BroadcastHashJoin" in _plan(got)
+    assert [(r.lsn, r.backup_set_id) for r in got.collect()] == [(1, 7)]
