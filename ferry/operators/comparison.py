@@ -32,8 +32,11 @@ class ReplicaCuts:
             F.sort_array(F.collect_set("position")).alias("_cuts"))
 
     def number(self, rows: DataFrame, **at: Column) -> DataFrame:
-        """Adds the index of the first position at or above each column; ``_k``, their count, where it is null or above all."""
-        rows = rows.join(self.cuts, "database_name")
+        """Adds the index of the first position at or above each column; ``_k``, their count, where it is null or above all.
+
+        Positions are few and go to every task, so that no task gets all rows of a dataset.
+        """
+        rows = rows.join(F.broadcast(self.cuts), "database_name")
         for name, value in at.items():
             rows = rows.withColumn(name, F.when(value.isNull(), F.size("_cuts")).otherwise(_count_below("_cuts", value)))
         return rows.withColumn("_k", F.size("_cuts")).drop("_cuts")

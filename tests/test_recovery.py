@@ -185,3 +185,15 @@ def test_overdue_restores_alert_once(spark, small, tmp_path):
     alerts = spark.read.parquet(f"{out}/alerts").select("database_name", "server_instance", "backup_set_id")
     keys = found.select(*alerts.columns)
     assert alerts.count() == alerts.distinct().count() and keys.join(alerts, alerts.columns, "left_anti").count() == 0
+
+
+def test_log_files_hold_every_log_in_fewer_files_than_logs(spark, small):
+    path = new_workspace(spark, "equivalence")
+    recovery.segment_replay_equivalence(spark, small, workspace=path)
+    files = TableStore(spark, path).read("log_files")
+    c = load_tables(spark, small)
+    logs = c.backup_sets.where("kind = 'trn'").select(F.lower("database_name").alias("database_name"), "backup_set_id", "first_lsn", "last_lsn")
+    want = valid_changes(c.change_log, c.datasets).join(logs, "database_name").where("lsn between first_lsn and last_lsn")
+    key = ["database_name", "backup_set_id", "lsn", "row_key", "op", "value", "props"]
+    assert _rows(files.select(*key)) == _rows(want.select(*key))
+    assert len(files.inputFiles()) < files.select("backup_set_id").distinct().count() / 4
